@@ -97,3 +97,18 @@ def test_demand_windows_match_sql(spark, sf01):
     folder = split_feed(sf01, "booking_commands", 4)
     got = sc.booking_demand_windows_stream(spark, sf01, source=folder, out=fresh(spark, "windows"), max_files_per_trigger=1)
     assert_same(got, sf01, sc.BOOKING_DEMAND_WINDOWS_STREAM_SQL)
+
+
+def test_slot_admission_stream_matches_sequential_model(spark, sf01):
+    from slotwise.streaming import slots as ss
+    from tests.test_admission import sequential_admission
+
+    want = sequential_admission(sf01)
+    folder = split_feed(sf01, "slot_candidates", 4)
+    out = fresh(spark, "admission")
+    ss.slot_admission_stream(spark, sf01, source=folder, out=out, max_files_per_trigger=3, publish=False)
+    again = ss.slot_admission_stream(spark, sf01, source=folder, out=out, max_files_per_trigger=1)
+    rows = again.collect()
+    assert {r.seq: r.outcome for r in rows} == want
+    ids = [r.slot_id for r in rows if r.outcome == "accepted"]
+    assert len(ids) == len(set(ids)) and None not in ids
