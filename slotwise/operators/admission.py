@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from slotwise.operators.schedule import stored_overlaps, unique_candidates
 from slotwise.plans.publish import publish_tables
-from slotwise.session import use_utc, work_dir
+from slotwise.session import ship_package, use_utc, work_dir
 from slotwise.sources.tables import Tables, load_tables, read_feed
 
 FOLD_SCHEMA = "seq long, accepted boolean"
@@ -60,6 +60,7 @@ def overlap_groups(contenders: DataFrame) -> DataFrame:
 
 def decide_admissions(t: Tables, candidates: DataFrame) -> DataFrame:
     """(seq, master_id, start_ts, end_ts, outcome, slot_id) for every distinct candidate."""
+    ship_package(t.slots.sparkSession)
     c = unique_candidates(candidates).select("seq", "master_id", "start_ts", "end_ts")
     masters = t.masters.select(F.col("id").alias("master_id")).distinct().withColumn("_known", F.lit(True))
     hits = stored_overlaps(c, t.slots).select("seq").distinct().withColumn("_hit", F.lit(True))

@@ -57,3 +57,38 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared checkpoint folder for one run of one job."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/slotwise/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per context).
+
+    Jobs with pandas functions pickle references to ``slotwise`` modules; on a
+    cluster the workers need the package. It is zipped in memory, written to
+    the shared folder and added with ``addPyFile``.
+    """
+    import io
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_slotwise_shipped", False):
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    target = f"{work_dir(spark, 'pyfiles')}/slotwise.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    stream = fs.create(path, False)
+    try:
+        stream.write(bytearray(buf.getvalue()))
+    finally:
+        stream.close()
+    sc.addPyFile(target)
+    sc._slotwise_shipped = True

@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from slotwise.operators.intervals import BUCKET_SECONDS, with_buckets
 from slotwise.plans.publish import publish_tables
-from slotwise.session import use_utc, work_dir
+from slotwise.session import ship_package, use_utc, work_dir
 from slotwise.sources.tables import Tables, load_tables
 from slotwise.streaming.sources import DEFAULT_DEDUP_DELAY, feed_glob, read_feed_stream, run_to_end, start_file_sink
 
@@ -65,6 +65,7 @@ def admit_in_order(base_id: int):
 
 def decide_candidate_stream(candidates: DataFrame, t: Tables, base_id: int) -> DataFrame:
     """Outcome rows for a stream of distinct candidates."""
+    ship_package(t.slots.sparkSession)
     masters = t.masters.select(F.col("id").alias("master_id")).distinct().withColumn("known", F.lit(True))
     c = candidates.select("seq", "master_id", "start_ts", "end_ts").join(masters, "master_id", "left")
     bad = F.col("master_id").isNull() | (F.col("end_ts") <= F.col("start_ts"))
