@@ -8,8 +8,10 @@ are accepted. The first three rules are joins. For the last, candidates that
 survive them are split per master into connected overlap groups (a new group
 starts where a start reaches the running maximum end of the candidates before
 it in time order); candidates in different groups cannot overlap, so each
-group is folded in ``seq`` order on its own with ``applyInPandas``. A group is
-one chain of overlapping proposals, never a whole master's schedule.
+group is folded in ``seq`` order on its own. A group is one chain of
+overlapping proposals, never a whole master's schedule. Groups of one are
+accepted directly; the rest are folded with ``applyInPandas`` in chunks of
+consecutive groups, so the number of Python calls stays small.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from slotwise.session import ship_package, use_utc, work_dir
 from slotwise.sources.tables import Tables, load_tables, read_feed
 
 FOLD_SCHEMA = "seq long, accepted boolean"
+# Consecutive overlap groups of a master are folded together, this many per call.
+GROUPS_PER_CHUNK = 256
 
 
 def fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -37,17 +41,19 @@ def fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
     keep = np.zeros(len(pdf), dtype=bool)
     for i in range(len(pdf)):
         s, e = starts[i], ends[i]
-        if acc_s:
-            a_s = np.asarray(acc_s)
-            a_e = np.asarray(acc_e)
-            if np.any((a_s < e) & (s < a_e)):
-                continue
+        if acc_s and np.any((np.asarray(acc_s) < e) & (s < np.asarray(acc_e))):
+            continue
         keep[i] = True
         acc_s.append(s)
         acc_e.append(e)
     return pd.DataFrame({"seq": pdf["seq"].to_numpy(), "accepted": keep})
 
 
+def fold_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Fold every overlap group of a chunk on its own; groups never interact."""
+    return pd.concat([fold_group(g) for _, g in pdf.groupby("_group", sort=False)], ignore_index=True)
+
+
 def overlap_groups(contenders: DataFrame) -> DataFrame:
     """Label each master's candidates with a connected-overlap group id."""
     w = Window.partitionBy("master_id").orderBy("start_ts", "seq")
@@ -72,16 +78,20 @@ def decide_admissions(t: Tables, candidates: DataFrame) -> DataFrame:
         .otherwise(F.lit("contender"))
     )
     r = r.withColumn("_own", own)
-    contenders = overlap_groups(r.where(F.col("_own") == "contender")).select(
+    grouped = overlap_groups(r.where(F.col("_own") == "contender"))
+    sizes = grouped.groupBy("master_id", "_group").agg(F.count("*").alias("_size"))
+    grouped = grouped.join(sizes, ["master_id", "_group"])
+    # A proposal that overlaps no other proposal is accepted without a fold.
+    alone = grouped.where(F.col("_size") == 1).select("seq", F.lit(True).alias("accepted"))
+    chains = grouped.where(F.col("_size") > 1).select(
         "seq",
         "master_id",
         "_group",
+        F.floor(F.col("_group") / GROUPS_PER_CHUNK).alias("_chunk"),
         F.unix_micros("start_ts").alias("s"),
         F.unix_micros("end_ts").alias("e"),
     )
-    folded = contenders.groupBy("master_id", "_group").applyInPandas(
-        lambda pdf: fold_group(pdf), schema=FOLD_SCHEMA
-    )
+    folded = chains.groupBy("master_id", "_chunk").applyInPandas(fold_chunk, schema=FOLD_SCHEMA).unionByName(alone)
     base = t.slots.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     outcome = (
         F.when(F.col("_own") != "contender", F.col("_own"))

@@ -16,15 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 MARKER = "_PUBLISHED"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf), p
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = filesystem(spark, path)
     stream = fs.create(p, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
@@ -33,7 +33,7 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     return bool(fs.exists(p))
 
 
@@ -51,7 +51,7 @@ def publish_tables(spark: SparkSession, frames: dict[str, DataFrame], out: str)
         raise FileExistsError(base)
     for name, df in frames.items():
         df.write.mode("errorifexists").parquet(f"{base}/{name}.parquet")
-    _write_text(spark, f"{base}/{MARKER}", json.dumps(sorted(frames)))
+    write_text(spark, f"{base}/{MARKER}", json.dumps(sorted(frames)))
     return base
 
 
