@@ -5,41 +5,50 @@ overlaps a stored slot of the master, or it overlaps a candidate of the same
 master accepted earlier. Rejected candidates block nothing, so the last rule
 depends on order: with B overlapping A and C, arriving A, B, C, both A and C
 are accepted. The first three rules are joins. For the last, candidates that
-survive them are split per master into connected overlap groups (a new group
-starts where a start reaches the running maximum end of the candidates before
-it in time order); candidates in different groups cannot overlap, so each
-group is folded in ``seq`` order on its own. A group is one chain of
-overlapping proposals, never a whole master's schedule. Groups of one are
-accepted directly; the rest are folded with ``applyInPandas`` in chunks of
-consecutive groups, so the number of Python calls stays small.
+survive them are split per master into connected overlap chains: in time
+order, a new chain starts where a start reaches the largest end of the
+master's earlier candidates. Candidates in different chains cannot overlap,
+so each chain is decided on its own, and a chain is labelled by the ``seq``
+of its first candidate.
+
+The running maximum and the chain label are computed per master and day with
+a small per-day summary (``slotwise.plans.prefix``), so a master with a huge
+share of the proposals is still spread over many tasks. A chain of one is
+accepted; in a chain of two the earlier ``seq`` wins, because the two
+overlap. Longer chains are folded in ``seq`` order by ``mapInPandas`` over
+rows partitioned and sorted by chain, streaming batch by batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.operators.schedule import stored_overlaps, unique_candidates
+from slotwise.plans.prefix import last_before, max_before
 from slotwise.plans.publish import publish_tables
 from slotwise.session import ship_package, use_utc, work_dir
 from slotwise.sources.tables import Tables, load_tables, read_feed
 
 FOLD_SCHEMA = "seq long, accepted boolean"
-# Consecutive overlap groups of a master are folded together, this many per call.
-GROUPS_PER_CHUNK = 256
+DAY_MICROS = 86_400_000_000
 
 
-def fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Greedy admission within one overlap group, in seq order."""
-    pdf = pdf.sort_values("seq")
+def fold_groups(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Greedy admission within each chain; rows are sorted by (_group, seq)."""
+    groups = pdf["_group"].to_numpy()
     starts = pdf["s"].to_numpy()
     ends = pdf["e"].to_numpy()
+    keep = np.zeros(len(pdf), dtype=bool)
     acc_s: list[int] = []
     acc_e: list[int] = []
-    keep = np.zeros(len(pdf), dtype=bool)
     for i in range(len(pdf)):
+        if i == 0 or groups[i] != groups[i - 1]:
+            acc_s, acc_e = [], []
         s, e = starts[i], ends[i]
         if acc_s and np.any((np.asarray(acc_s) < e) & (s < np.asarray(acc_e))):
             continue
@@ -49,19 +58,30 @@ def fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"seq": pdf["seq"].to_numpy(), "accepted": keep})
 
 
-def fold_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fold every overlap group of a chunk on its own; groups never interact."""
-    return pd.concat([fold_group(g) for _, g in pdf.groupby("_group", sort=False)], ignore_index=True)
+def fold_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold a partition sorted by chain; a chain cut by a batch boundary is carried over."""
+    carry = None
+    for pdf in batches:
+        if carry is not None:
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        tail = pdf["_group"].to_numpy() == pdf["_group"].iat[-1]
+        carry = pdf[tail]
+        if not tail.all():
+            yield fold_groups(pdf[~tail])
+    if carry is not None and len(carry):
+        yield fold_groups(carry)
 
 
 def overlap_groups(contenders: DataFrame) -> DataFrame:
-    """Label each master's candidates with a connected-overlap group id."""
-    w = Window.partitionBy("master_id").orderBy("start_ts", "seq")
-    reach = F.max("end_ts").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts_group = F.when(reach.isNull() | (F.col("start_ts") >= reach), F.lit(1)).otherwise(F.lit(0))
-    return contenders.withColumn("_new", starts_group).withColumn(
-        "_group", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
+    """Label each candidate with the seq of the first candidate of its overlap chain."""
+    order = ["start_ts", "seq"]
+    day = F.floor(F.unix_micros("start_ts") / DAY_MICROS)
+    c = max_before(contenders, ["master_id"], order, day, "end_ts", "_reach")
+    head = F.when(F.col("_reach").isNull() | (F.col("start_ts") >= F.col("_reach")), F.col("seq"))
+    c = last_before(c.withColumn("_head", head), ["master_id"], order, day, "_head", "_prev_head")
+    return c.withColumn("_group", F.coalesce("_head", "_prev_head")).drop("_reach", "_head", "_prev_head")
 
 
 def decide_admissions(t: Tables, candidates: DataFrame) -> DataFrame:
@@ -78,20 +98,20 @@ def decide_admissions(t: Tables, candidates: DataFrame) -> DataFrame:
         .otherwise(F.lit("contender"))
     )
     r = r.withColumn("_own", own)
-    grouped = overlap_groups(r.where(F.col("_own") == "contender"))
-    sizes = grouped.groupBy("master_id", "_group").agg(F.count("*").alias("_size"))
-    grouped = grouped.join(sizes, ["master_id", "_group"])
-    # A proposal that overlaps no other proposal is accepted without a fold.
-    alone = grouped.where(F.col("_size") == 1).select("seq", F.lit(True).alias("accepted"))
-    chains = grouped.where(F.col("_size") > 1).select(
-        "seq",
-        "master_id",
-        "_group",
-        F.floor(F.col("_group") / GROUPS_PER_CHUNK).alias("_chunk"),
-        F.unix_micros("start_ts").alias("s"),
-        F.unix_micros("end_ts").alias("e"),
+    chain = Window.partitionBy("_group")
+    grouped = (
+        overlap_groups(r.where(F.col("_own") == "contender"))
+        .withColumn("_size", F.count("*").over(chain))
+        .withColumn("_first", F.min("seq").over(chain))
+    )
+    short = grouped.where(F.col("_size") <= 2).select("seq", (F.col("seq") == F.col("_first")).alias("accepted"))
+    chains = (
+        grouped.where(F.col("_size") > 2)
+        .select("seq", "_group", F.unix_micros("start_ts").alias("s"), F.unix_micros("end_ts").alias("e"))
+        .repartition("_group")
+        .sortWithinPartitions("_group", "seq")
     )
-    folded = chains.groupBy("master_id", "_chunk").applyInPandas(fold_chunk, schema=FOLD_SCHEMA).unionByName(alone)
+    folded = chains.mapInPandas(fold_sorted, schema=FOLD_SCHEMA).unionByName(short)
     base = t.slots.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     outcome = (
         F.when(F.col("_own") != "contender", F.col("_own"))

@@ -8,17 +8,20 @@ redelivered with the same seq is one request. Prices are typed text such as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions.prices import in_price_range, parse_price
 from slotwise.functions.text import normalized_action
+from slotwise.plans.prefix import last_before
 from slotwise.plans.publish import publish_tables
 from slotwise.schema import MONEY
 from slotwise.session import use_utc, work_dir
 from slotwise.sources.tables import Tables, load_tables, read_feed
 
 ACTIONS = ("add", "reprice", "remove")
+# Requests are split into blocks of this many seq numbers for running state per pair.
+SEQ_BLOCK = 1 << 16
 
 
 def offering_requests(changes: DataFrame, action: str | None = None) -> DataFrame:
@@ -195,9 +198,10 @@ def decide_changes(t: Tables, changes: DataFrame) -> DataFrame:
         (F.col("_own") == "ok") & (act == "remove"), F.lit(False)
     )
     r = r.withColumn("_sets", sets)
-    before = Window.partitionBy("salon_id", "service_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    current = F.coalesce(F.last("_sets", ignorenulls=True).over(before), F.col("_stored").isNotNull())
-    r = r.withColumn("_current", current)
+    # The pair's last change before each request, per pair and block of seq numbers: a hot pair spans many tasks.
+    block = F.floor(F.col("seq") / F.lit(SEQ_BLOCK))
+    r = last_before(r, ["salon_id", "service_id"], ["seq"], block, "_sets", "_last_set")
+    r = r.withColumn("_current", F.coalesce("_last_set", F.col("_stored").isNotNull()))
     outcome = (
         F.when(F.col("_own") != "ok", F.col("_own"))
         .when(act == "add", F.when(F.col("_current"), F.lit("already_offered")).otherwise(F.lit("added")))

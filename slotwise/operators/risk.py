@@ -12,10 +12,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions.timeparams import DEFAULT_AS_OF, DEFAULT_TZ, instant
+from slotwise.plans.prefix import count_before
 from slotwise.schema import OPEN_STATUSES, STATUS_CANCELLED, STATUS_COMPLETED
 from slotwise.session import use_utc
 from slotwise.sources.tables import Tables, load_tables
@@ -28,8 +29,10 @@ def booking_features(t: Tables, tz: str = DEFAULT_TZ) -> DataFrame:
     """One feature row per appointment whose slot exists."""
     slots = t.slots.select(F.col("id").alias("slot_id"), "start_ts", "end_ts")
     a = t.appointments.join(slots, "slot_id")
+    # Earlier bookings of the client, counted per client and creation day so a busy client spans many tasks.
+    day = F.floor(F.unix_micros("created_at") / F.lit(86_400_000_000))
+    a = count_before(a, ["client_id"], ["created_at", "id"], day, "_prior")
     lead_h = (F.unix_micros("start_ts") - F.unix_micros("created_at")) / F.lit(3_600_000_000)
-    before = Window.partitionBy("client_id").orderBy("created_at", "id").rowsBetween(Window.unboundedPreceding, -1)
     local = F.from_utc_timestamp("start_ts", tz)
     return a.select(
         F.col("id").alias("appointment_id"),
@@ -37,7 +40,7 @@ def booking_features(t: Tables, tz: str = DEFAULT_TZ) -> DataFrame:
         "start_ts",
         F.log1p(F.greatest(lead_h, F.lit(0.0))).alias("log_lead_h"),
         F.least(F.greatest(lead_h / 24.0, F.lit(0.0)), F.lit(365.0)).alias("lead_days"),
-        F.log1p(F.count("*").over(before)).alias("prior_bookings_log"),
+        F.log1p("_prior").alias("prior_bookings_log"),
         ((F.unix_micros("end_ts") - F.unix_micros("start_ts")) / F.lit(60_000_000)).alias("duration_min"),
         F.hour(local).cast("double").alias("hour"),
         F.weekday(local).cast("double").alias("weekday"),

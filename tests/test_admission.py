@@ -55,3 +55,47 @@ def test_rejected_candidate_blocks_nothing(spark):
     t = Tables(spark, frames={"masters": masters, "schedule_slots": slots})
     got = {r.seq: r.outcome for r in adm.decide_admissions(t, cands).collect()}
     assert got == {1: "accepted", 2: "overlaps_accepted", 3: "accepted", 4: "invalid_interval"}
+
+
+def test_hot_master_and_chains_across_days(spark):
+    """A master holding most proposals, chains over midnight and over many days, small Arrow batches."""
+    import random
+
+    rnd = random.Random(11)
+    base = dt.datetime(2025, 3, 1)
+    rows = []
+    seqs = rnd.sample(range(1, 100_000), 2500)
+    for i, seq in enumerate(seqs):
+        master = 1 if i % 5 else rnd.randint(2, 6)
+        start = base + dt.timedelta(minutes=rnd.randint(0, 6 * 24 * 60))
+        length = dt.timedelta(minutes=rnd.choice([30, 60, 90, 600, 2000, -15]))
+        rows.append((seq, master, start, start + length))
+    cands = spark.createDataFrame(rows, "seq long, master_id long, start_ts timestamp, end_ts timestamp")
+    masters = spark.createDataFrame(
+        [(m, 1, "m", None, True) for m in range(1, 7)],
+        "id long, salon_id long, full_name string, specialization string, active boolean",
+    )
+    stored = [(1, 1, base + dt.timedelta(days=2, hours=9), base + dt.timedelta(days=2, hours=10), False)]
+    slots = spark.createDataFrame(stored, "id long, master_id long, start_ts timestamp, end_ts timestamp, is_booked boolean")
+    t = Tables(spark, frames={"masters": masters, "schedule_slots": slots})
+
+    want, accepted = {}, {}
+    for seq, m, s, e in sorted(rows):
+        if e <= s:
+            want[seq] = "invalid_interval"
+        elif any(a < e and s < b for _, mm, a, b, _ in stored if mm == m):
+            want[seq] = "overlaps_existing"
+        elif any(a < e and s < b for a, b in accepted.get(m, [])):
+            want[seq] = "overlaps_accepted"
+        else:
+            want[seq] = "accepted"
+            accepted.setdefault(m, []).append((s, e))
+
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        got = {r.seq: r.outcome for r in adm.decide_admissions(t, cands).collect()}
+    finally:
+        spark.conf.set(key, old)
+    assert got == want
