@@ -25,8 +25,9 @@ ROLE_ALIASES = {
 
 
 def _roles(t: Tables) -> DataFrame:
-    """The role table never grows (three rows), so it is always safe to broadcast."""
-    return F.broadcast(t.roles)
+    """The role table. It is tiny, and Spark broadcasts it only while its measured size stays under
+    ``spark.sql.autoBroadcastJoinThreshold``; beyond that the join falls back to a shuffle."""
+    return t.roles
 
 
 def login_candidates(t: Tables, identifiers: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Jobs that write tables or cut lineage need a folder that every executor can
 reach. The cluster names it in ``spark.checkpoint.dir``; only when that is
-unset (a laptop or a test) do we fall back to a fresh local folder.
+unset in local mode (a laptop or a test) do we fall back to a fresh local
+folder. On a cluster an unset folder is an error.
 """
 
 from __future__ import annotations
@@ -48,6 +49,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="slotwise-ckpt-"))
         current = spark.sparkContext.getCheckpointDir()
     return current
