@@ -35,3 +35,9 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf01() -> str:
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
