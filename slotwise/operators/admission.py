@@ -84,17 +84,31 @@ def overlap_groups(contenders: DataFrame) -> DataFrame:
     return c.withColumn("_group", F.coalesce("_head", "_prev_head")).drop("_reach", "_head", "_prev_head")
 
 
-def decide_admissions(t: Tables, candidates: DataFrame) -> DataFrame:
-    """(seq, master_id, start_ts, end_ts, outcome, slot_id) for every distinct candidate."""
+def decide_admissions(
+    t: Tables, candidates: DataFrame, earlier: DataFrame | None = None, base: int | None = None
+) -> DataFrame:
+    """(seq, master_id, start_ts, end_ts, outcome, slot_id) for every distinct candidate.
+
+    ``earlier`` holds slots admitted before these candidates arrived (id,
+    master_id, start_ts, end_ts); a candidate that overlaps one of them, and
+    no stored slot, is ``overlaps_accepted``. Accepted candidates get slot id
+    ``base + seq``, where ``base`` defaults to the largest stored slot id.
+    """
     ship_package(t.slots.sparkSession)
     c = unique_candidates(candidates).select("seq", "master_id", "start_ts", "end_ts")
     masters = t.masters.select(F.col("id").alias("master_id")).distinct().withColumn("_known", F.lit(True))
     hits = stored_overlaps(c, t.slots).select("seq").distinct().withColumn("_hit", F.lit(True))
     r = c.join(masters, "master_id", "left").join(hits, "seq", "left")
+    if earlier is not None:
+        taken = stored_overlaps(c, earlier).select("seq").distinct().withColumn("_taken", F.lit(True))
+        r = r.join(taken, "seq", "left")
+    else:
+        r = r.withColumn("_taken", F.lit(None).cast("boolean"))
     own = (
         F.when(F.col("master_id").isNull() | (F.col("end_ts") <= F.col("start_ts")), F.lit("invalid_interval"))
         .when(F.col("_known").isNull(), F.lit("unknown_master"))
         .when(F.col("_hit").isNotNull(), F.lit("overlaps_existing"))
+        .when(F.col("_taken").isNotNull(), F.lit("overlaps_accepted"))
         .otherwise(F.lit("contender"))
     )
     r = r.withColumn("_own", own)
@@ -112,7 +126,8 @@ def decide_admissions(t: Tables, candidates: DataFrame) -> DataFrame:
         .sortWithinPartitions("_group", "seq")
     )
     folded = chains.mapInPandas(fold_sorted, schema=FOLD_SCHEMA).unionByName(short)
-    base = t.slots.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    if base is None:
+        base = t.slots.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     outcome = (
         F.when(F.col("_own") != "contender", F.col("_own"))
         .when(F.col("accepted"), F.lit("accepted"))

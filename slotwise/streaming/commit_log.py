@@ -1,0 +1,75 @@
+"""Per-batch outputs of a ``foreachBatch`` stream, committed so that replays never repeat work.
+
+Each micro-batch writes its outputs to a fresh attempt folder under
+``<out>/batches/<batch id>`` and then commits by writing a marker that names
+the attempt. A batch replayed after a failure finds its marker and is
+skipped; an attempt that never committed is ignored by readers, so a lost
+executor or driver leaves no half-written batch behind.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from slotwise.plans.publish import filesystem, write_text
+
+
+class CommitLog:
+    """Per-batch outputs under ``<out>/batches``: each batch writes to a fresh attempt folder and
+    commits by writing a marker that names it. A replayed batch that already committed is skipped;
+    an attempt that never committed is ignored by readers."""
+
+    def __init__(self, spark: SparkSession, out: str):
+        self.spark = spark
+        self.root = f"{out.rstrip('/')}/batches"
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.root}/{batch_id:012d}"
+
+    def committed_attempt(self, batch_id: int) -> str | None:
+        fs, marker = filesystem(self.spark, f"{self._folder(batch_id)}/_COMMITTED")
+        if not fs.exists(marker):
+            return None
+        stream = fs.open(marker)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+            )
+            name = reader.readLine()
+        finally:
+            stream.close()
+        return f"{self._folder(batch_id)}/{name}"
+
+    def new_attempt(self, batch_id: int) -> str:
+        return f"{self._folder(batch_id)}/attempt-{uuid.uuid4().hex[:12]}"
+
+    def commit(self, batch_id: int, attempt: str) -> None:
+        write_text(self.spark, f"{self._folder(batch_id)}/_COMMITTED", attempt.rsplit("/", 1)[1])
+
+    def attempts(self, before: int | None = None) -> list[tuple[int, str]]:
+        fs, root = filesystem(self.spark, self.root)
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if not name.isdigit():
+                continue
+            batch_id = int(name)
+            if before is not None and batch_id >= before:
+                continue
+            attempt = self.committed_attempt(batch_id)
+            if attempt:
+                found.append((batch_id, attempt))
+        return sorted(found)
+
+    def read(self, part: str, before: int | None = None) -> DataFrame | None:
+        """One scan over ``part`` of every committed batch, with the batch id taken from the file path."""
+        paths = [f"{attempt}/{part}" for _, attempt in self.attempts(before)]
+        if not paths:
+            return None
+        batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batches/(\d+)/attempt-", 1).cast("long")
+        return self.spark.read.parquet(*paths).withColumn("batch_id", batch)

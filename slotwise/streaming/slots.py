@@ -1,113 +1,34 @@
-"""Admit proposed slots as a stream, with the accepted intervals of each master kept as state.
+"""Admit proposed slots as a stream: each micro-batch is decided as a batch, in seq order.
 
-Each arriving candidate is checked against the stored schedule with a
-stream-static interval join on (master, hour bucket), then folded in ``seq``
-order against the master's earlier admitted candidates held in state. Bad
-intervals and unknown masters are decided without state.
+A micro-batch of distinct candidates runs the batch admission job against the
+stored schedule plus the slots that earlier committed batches admitted.
+Overlapping a stored slot gives ``overlaps_existing``, overlapping a slot
+admitted earlier gives ``overlaps_accepted``, and candidates within the batch
+are folded in ``seq`` order as in the batch job. No per-master state lives in
+the stream: the admitted slots of each batch are committed next to its
+decisions (``CommitLog``), and the next batch reads them with the same
+(master, hour bucket) interval join it uses for stored slots. A busy master
+is therefore spread over many tasks, and a restart repeats no decision.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from slotwise.operators.intervals import BUCKET_SECONDS, with_buckets
+from slotwise.operators.admission import decide_admissions
 from slotwise.plans.publish import publish_tables
-from slotwise.session import ship_package, use_utc, work_dir
-from slotwise.sources.tables import Tables, load_tables
-from slotwise.streaming.sources import DEFAULT_DEDUP_DELAY, feed_glob, read_feed_stream, run_to_end, start_file_sink
-
-ADMISSION_SCHEMA = "seq long, master_id long, start_ts timestamp, end_ts timestamp, outcome string, slot_id long"
-MASTER_STATE_SCHEMA = "starts array<long>, ends array<long>"
-
-
-def admit_in_order(base_id: int):
-    """Per master: decide a micro-batch of candidates in seq order against the admitted intervals."""
-
-    def decide(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        hits = pdf.groupby("seq")["stored_hit"].any()
-        first = pdf.drop_duplicates("seq").set_index("seq").loc[hits.index].reset_index().sort_values("seq")
-        starts, ends = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
-        outcomes, ids = [], []
-        for r in first.itertuples(index=False):
-            if hits[r.seq]:
-                outcomes.append("overlaps_existing")
-                ids.append(None)
-                continue
-            if starts and np.any((np.asarray(starts) < r.e) & (r.s < np.asarray(ends))):
-                outcomes.append("overlaps_accepted")
-                ids.append(None)
-                continue
-            starts.append(int(r.s))
-            ends.append(int(r.e))
-            outcomes.append("accepted")
-            ids.append(base_id + int(r.seq))
-        state.update((starts, ends))
-        yield pd.DataFrame(
-            {
-                "seq": first["seq"].to_numpy(),
-                "master_id": first["master_id"].to_numpy(),
-                "start_ts": first["start_ts"].to_numpy(),
-                "end_ts": first["end_ts"].to_numpy(),
-                "outcome": outcomes,
-                "slot_id": pd.array(ids, dtype="Int64"),
-            }
-        )
-
-    return decide
+from slotwise.session import use_utc, work_dir
+from slotwise.sources.tables import load_tables
+from slotwise.streaming.commit_log import CommitLog
+from slotwise.streaming.sources import DEFAULT_DEDUP_DELAY, feed_glob, read_feed_stream, run_to_end
 
 
-def decide_candidate_stream(candidates: DataFrame, t: Tables, base_id: int) -> DataFrame:
-    """Outcome rows for a stream of distinct candidates."""
-    ship_package(t.slots.sparkSession)
-    masters = t.masters.select(F.col("id").alias("master_id")).distinct().withColumn("known", F.lit(True))
-    c = candidates.select("seq", "master_id", "start_ts", "end_ts").join(masters, "master_id", "left")
-    bad = F.col("master_id").isNull() | (F.col("end_ts") <= F.col("start_ts"))
-    simple = c.where(bad | F.col("known").isNull()).select(
-        "seq",
-        "master_id",
-        "start_ts",
-        "end_ts",
-        F.when(bad, F.lit("invalid_interval")).otherwise(F.lit("unknown_master")).alias("outcome"),
-        F.lit(None).cast("long").alias("slot_id"),
+def admitted_slots(decisions: DataFrame) -> DataFrame:
+    """The schedule rows that accepted decisions add."""
+    return decisions.where(F.col("outcome") == "accepted").select(
+        F.col("slot_id").alias("id"), "master_id", "start_ts", "end_ts", F.lit(False).alias("is_booked")
     )
-    stored = with_buckets(t.slots, "start_ts", "end_ts", BUCKET_SECONDS).select(
-        F.col("master_id").alias("stored_master"),
-        F.col("_bucket").alias("stored_bucket"),
-        F.col("start_ts").alias("stored_start"),
-        F.col("end_ts").alias("stored_end"),
-    )
-    valid = with_buckets(c.where(~bad & F.col("known").isNotNull()), "start_ts", "end_ts", BUCKET_SECONDS)
-    probed = valid.join(
-        stored,
-        (F.col("master_id") == F.col("stored_master"))
-        & (F.col("_bucket") == F.col("stored_bucket"))
-        & (F.col("start_ts") < F.col("stored_end"))
-        & (F.col("stored_start") < F.col("end_ts")),
-        "left",
-    ).select(
-        "seq",
-        "master_id",
-        "start_ts",
-        "end_ts",
-        F.unix_micros("start_ts").alias("s"),
-        F.unix_micros("end_ts").alias("e"),
-        F.col("stored_master").isNotNull().alias("stored_hit"),
-    )
-    decided = probed.groupBy("master_id").applyInPandasWithState(
-        admit_in_order(base_id),
-        outputStructType=ADMISSION_SCHEMA,
-        stateStructType=MASTER_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return decided.unionByName(simple)
 
 
 def slot_admission_stream(
@@ -124,15 +45,33 @@ def slot_admission_stream(
     t = load_tables(spark, path)
     out = (out or work_dir(spark, "slot_admission_stream")).rstrip("/")
     source = source or feed_glob(path, "slot_candidates")
-    base_id = t.slots.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    base_id = int(t.slots.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
+    log = CommitLog(spark, out)
+
+    def decide_batch(batch: DataFrame, batch_id: int) -> None:
+        if log.committed_attempt(batch_id):
+            return
+        attempt = log.new_attempt(batch_id)
+        batch.write.parquet(f"{attempt}/candidates")
+        candidates = spark.read.parquet(f"{attempt}/candidates")
+        earlier = log.read("admitted", batch_id)
+        decide_admissions(t, candidates, earlier, base_id).write.parquet(f"{attempt}/decisions")
+        admitted_slots(spark.read.parquet(f"{attempt}/decisions")).write.parquet(f"{attempt}/admitted")
+        log.commit(batch_id, attempt)
+
     stream = read_feed_stream(spark, source, "slot_candidates", max_files_per_trigger)
     distinct = stream.withWatermark("submitted_at", dedup_delay).dropDuplicatesWithinWatermark(["seq"])
-    decisions = decide_candidate_stream(distinct, t, int(base_id))
-    run_to_end(start_file_sink(decisions, f"{out}/decisions", f"{out}/_checkpoints/decisions"))
-    result = spark.read.parquet(f"{out}/decisions")
+    query = (
+        distinct.writeStream.foreachBatch(decide_batch)
+        .option("checkpointLocation", f"{out}/_checkpoints/decisions")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(query)
+    result = log.read("decisions")
+    if result is None:
+        return spark.createDataFrame([], "seq long, outcome string, slot_id long")
     if publish:
-        added = result.where(F.col("outcome") == "accepted").select(
-            F.col("slot_id").alias("id"), "master_id", "start_ts", "end_ts", F.lit(False).alias("is_booked")
-        )
+        added = log.read("admitted").drop("batch_id")
         publish_tables(spark, {"schedule_slots": t.slots.unionByName(added)}, f"{out}/tables")
     return result.select("seq", "outcome", "slot_id")
