@@ -28,7 +28,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotwise.operators.schedule import stored_overlaps, unique_candidates
+from slotwise.operators.intervals import overlap_flags
+from slotwise.operators.schedule import unique_candidates
 from slotwise.plans.prefix import last_before, max_before
 from slotwise.plans.publish import publish_tables
 from slotwise.session import ship_package, use_utc, work_dir
@@ -97,10 +98,10 @@ def decide_admissions(
     ship_package(t.slots.sparkSession)
     c = unique_candidates(candidates).select("seq", "master_id", "start_ts", "end_ts")
     masters = t.masters.select(F.col("id").alias("master_id")).distinct().withColumn("_known", F.lit(True))
-    hits = stored_overlaps(c, t.slots).select("seq").distinct().withColumn("_hit", F.lit(True))
+    hits = overlap_flags(c, t.slots).withColumn("_hit", F.lit(True))
     r = c.join(masters, "master_id", "left").join(hits, "seq", "left")
     if earlier is not None:
-        taken = stored_overlaps(c, earlier).select("seq").distinct().withColumn("_taken", F.lit(True))
+        taken = overlap_flags(c, earlier).withColumn("_taken", F.lit(True))
         r = r.join(taken, "seq", "left")
     else:
         r = r.withColumn("_taken", F.lit(None).cast("boolean"))

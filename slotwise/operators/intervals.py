@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotwise.plans.prefix import max_before
+
 BUCKET_SECONDS = 3600
 
 
@@ -59,3 +61,43 @@ def overlapping_pairs(
         & (F.col(rs) < F.col(le)),
     )
     return joined.where(F.col("_bucket") == _first_bucket(later_start, width)).drop("_bucket", "_rbucket", "_rkey")
+
+
+def overlap_flags(
+    probes: DataFrame, intervals: DataFrame, key: str = "master_id", probe_id: str = "seq"
+) -> DataFrame:
+    """``probe_id`` of each probe whose interval overlaps at least one interval of the same key.
+
+    Only existence is needed, so no pairs are formed. Probes and intervals go
+    into one stream per key ordered by time: an interval at its start, a probe
+    at its end, and a probe before an interval at the same instant. A probe
+    [s, e) overlaps something exactly when the largest end among the intervals
+    that start before e is greater than s. That running maximum is computed
+    per key and day (``slotwise.plans.prefix``), so a key with a huge schedule
+    is spread over many tasks. Null keys and intervals with end <= start take
+    no part, as in ``overlapping_pairs``.
+    """
+    def usable(df: DataFrame) -> DataFrame:
+        return df.where(F.col(key).isNotNull() & (F.col("start_ts") < F.col("end_ts")))
+
+    p = usable(probes).select(
+        key,
+        F.col(probe_id).alias("_probe"),
+        F.unix_micros("end_ts").alias("_t"),
+        F.lit(0).alias("_kind"),
+        F.unix_micros("start_ts").alias("_s"),
+        F.lit(None).cast("long").alias("_end"),
+    )
+    i = usable(intervals).select(
+        key,
+        F.lit(None).cast(probes.schema[probe_id].dataType).alias("_probe"),
+        F.unix_micros("start_ts").alias("_t"),
+        F.lit(1).alias("_kind"),
+        F.lit(None).cast("long").alias("_s"),
+        F.unix_micros("end_ts").alias("_end"),
+    )
+    day = F.floor(F.col("_t") / F.lit(86_400_000_000))
+    reach = max_before(p.unionByName(i), [key], ["_t", "_kind"], day, "_end", "_reach")
+    return reach.where((F.col("_kind") == 0) & (F.col("_reach") > F.col("_s"))).select(
+        F.col("_probe").alias(probe_id)
+    )
