@@ -171,23 +171,41 @@ def user_links(users: DataFrame) -> DataFrame:
     return phones.unionByName(emails).distinct()
 
 
-def connected_accounts(users: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_accounts(users: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Connected groups of users that share a key, labelled by their smallest user id.
 
     Minimum-label propagation over the user–key graph: every round each key
     takes the smallest label of its users, and each user the smallest label of
     its keys. Both steps are aggregations, so a key shared by a third of all
-    users is combined map-side. Lineage is cut every round with a reliable
-    checkpoint, and the loop stops when no label changes.
+    users is combined map-side. A user's label is always a user of the same
+    group, so each round also lets a user take its label's label (pointer
+    jumping), which halves long chains instead of moving one hop per round.
+    Lineage is cut every round with a reliable checkpoint, and the loop runs
+    until no label changes; a ``max_rounds`` that is reached raises instead of
+    returning unsettled labels.
     """
     links = user_links(users).persist()
     labels = links.select("user_id").distinct().withColumn("label", F.col("user_id"))
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        if max_rounds is not None and rounds >= max_rounds:
+            links.unpersist()
+            raise RuntimeError(f"user groups did not settle in {max_rounds} rounds")
+        rounds += 1
         key_label = links.join(labels, "user_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        new = links.join(key_label, "key").groupBy("user_id").agg(F.min("key_label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "user_id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
+        hop = links.join(key_label, "key").groupBy("user_id").agg(F.min("key_label").alias("label"))
+        parent = hop.select(F.col("user_id").alias("label"), F.col("label").alias("parent_label"))
+        new = (
+            hop.join(parent, "label", "left")
+            .select("user_id", F.least("label", F.coalesce("parent_label", "label")).alias("label"))
+            .checkpoint()
+        )
+        changed = (
+            new.join(labels.withColumnRenamed("label", "old"), "user_id")
+            .where(F.col("label") != F.col("old"))
+            .limit(1)
+            .count()
+        )
         labels = new
         if changed == 0:
             break
@@ -268,7 +286,7 @@ FROM users u
 """
 
 
-def register_in_order(t: Tables, registrations: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def register_in_order(t: Tables, registrations: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Decide registrations applied in ``seq`` order to an empty user table.
 
     A request is skipped when an earlier inserted user holds its phone, or its
@@ -278,7 +296,8 @@ def register_in_order(t: Tables, registrations: DataFrame, max_rounds: int = 10_
     ones must be inserted; pending requests that share a key with a newly
     inserted one are skipped. Every round inserts at least the lowest pending
     seq, and rounds are as many as the longest chain. Lineage is cut every
-    round with a reliable checkpoint.
+    round with a reliable checkpoint. The loop runs until nothing is pending;
+    a ``max_rounds`` that is reached raises instead of deciding the rest.
     """
     roles = _roles(t).select(F.col("id").alias("role_id"))
     known = registrations.join(roles, "role_id", "left_semi")
@@ -287,9 +306,11 @@ def register_in_order(t: Tables, registrations: DataFrame, max_rounds: int = 10_
     )
     pending = known.select("seq", "phone", "email").checkpoint()
     inserted_parts = []
-    for _ in range(max_rounds):
-        if pending.limit(1).count() == 0:
-            break
+    rounds = 0
+    while pending.limit(1).count() > 0:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"registrations did not settle in {max_rounds} rounds")
+        rounds += 1
         first_phone = pending.groupBy("phone").agg(F.min("seq").alias("_fp"))
         first_email = pending.where(F.col("email").isNotNull()).groupBy("email").agg(F.min("seq").alias("_fe"))
         winners = (
@@ -306,8 +327,8 @@ def register_in_order(t: Tables, registrations: DataFrame, max_rounds: int = 10_
             .join(winners.where(F.col("email").isNotNull()).select("email"), "email", "left_anti")
             .checkpoint()
         )
-    inserted = inserted_parts[0]
-    for part in inserted_parts[1:]:
+    inserted = known.select("seq", "phone", "email").limit(0)
+    for part in inserted_parts:
         inserted = inserted.unionByName(part)
     first_phone_ins = inserted.groupBy("phone").agg(F.min("seq").alias("_ip"))
     decided = known.join(inserted.select("seq", F.lit(True).alias("_ins")), "seq", "left").join(

@@ -100,3 +100,28 @@ def test_registration_chain(spark):
         (3, "inserted", None),
         (4, "skipped", "unknown_role"),
     }
+
+
+def test_long_chain_of_shared_keys_is_one_group(spark):
+    # Made-up accounts: user i shares a phone with i + 1 when i is even and an email when i is odd,
+    # so the 300 users form one chain far longer than any fixed number of propagation rounds.
+    n = 300
+    rows = []
+    for i in range(1, n + 1):
+        phone = f"+7 900 {(i + 1) // 2 * 2:07d}"
+        email = f"user{i // 2 * 2 + 1}@example.test"
+        rows.append((i, phone, email))
+    rows.append((n + 1, "+7 000 0000000", "alone@example.test"))
+    users = spark.createDataFrame(rows, "id long, phone string, email string")
+    labels = {r.user_id: r.label for r in u.connected_accounts(users).collect()}
+    assert {labels[i] for i in range(1, n + 1)} == {1}
+    assert labels[n + 1] == n + 1
+    with pytest.raises(RuntimeError):
+        u.connected_accounts(users, max_rounds=2)
+
+
+def test_no_registrations(spark):
+    roles = spark.createDataFrame([(1, "client", "Клиент")], "id int, code string, name string")
+    users = spark.createDataFrame([], "id long, phone string, email string, role_id int, seq long")
+    t = Tables(spark, frames={"user_roles": roles, "users": users})
+    assert u.register_in_order(t, users).collect() == []
