@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from slotwise.functions.timeparams import DEFAULT_AS_OF, DEFAULT_TZ, instant
 from slotwise.plans.prefix import count_before
 from slotwise.schema import OPEN_STATUSES, STATUS_CANCELLED, STATUS_COMPLETED
-from slotwise.session import use_utc
+from slotwise.session import ensure_checkpoint_dir, use_utc
 from slotwise.sources.tables import Tables, load_tables
 
 NUMERIC = ["log_lead_h", "lead_days", "prior_bookings_log", "duration_min"]
@@ -81,6 +81,7 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def cancellation_risk_model(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
     """Train on past outcomes and score every open future booking with a cancellation risk."""
     use_utc(spark)
+    ensure_checkpoint_dir(spark)
     features = booking_features(load_tables(spark, path), tz).checkpoint()
     model = fit_risk_model(labelled(features, as_of))
     return score(model, open_bookings(features, as_of))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.text import strip_ws
 from slotwise.plans.publish import publish_tables
-from slotwise.session import use_utc, work_dir
+from slotwise.session import ensure_checkpoint_dir, use_utc, work_dir
 from slotwise.sources.tables import Tables, load_tables
 
 ADMIN_ROLE_ID = 3
@@ -184,6 +184,7 @@ def connected_accounts(users: DataFrame, max_rounds: int | None = None) -> DataF
     until no label changes; a ``max_rounds`` that is reached raises instead of
     returning unsettled labels.
     """
+    ensure_checkpoint_dir(users.sparkSession)
     links = user_links(users).persist()
     labels = links.select("user_id").distinct().withColumn("label", F.col("user_id"))
     rounds = 0
@@ -304,6 +305,7 @@ def register_in_order(t: Tables, registrations: DataFrame, max_rounds: int | Non
     unknown = registrations.join(roles, "role_id", "left_anti").select(
         "seq", F.lit("skipped").alias("outcome"), F.lit("unknown_role").alias("reason")
     )
+    ensure_checkpoint_dir(registrations.sparkSession)
     pending = known.select("seq", "phone", "email").checkpoint()
     inserted_parts = []
     rounds = 0
