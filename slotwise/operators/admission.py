@@ -32,7 +32,7 @@ from slotwise.operators.intervals import overlap_flags
 from slotwise.operators.schedule import unique_candidates
 from slotwise.plans.prefix import last_before, max_before
 from slotwise.plans.publish import publish_tables
-from slotwise.session import ship_package, use_utc, work_dir
+from slotwise.session import ensure_checkpoint_dir, ship_package, use_utc, work_dir
 from slotwise.sources.tables import Tables, load_tables, read_feed
 
 FOLD_SCHEMA = "seq long, accepted boolean"
@@ -112,7 +112,9 @@ def decide_admissions(
         .when(F.col("_taken").isNotNull(), F.lit("overlaps_accepted"))
         .otherwise(F.lit("contender"))
     )
-    r = r.withColumn("_own", own)
+    # The chain labelling and the final rows both read these checked candidates: compute them once.
+    ensure_checkpoint_dir(t.slots.sparkSession)
+    r = r.withColumn("_own", own).checkpoint()
     chain = Window.partitionBy("_group")
     grouped = (
         overlap_groups(r.where(F.col("_own") == "contender"))
