@@ -16,15 +16,21 @@ from pyspark.sql import functions as F
 
 from slotwise.plans.publish import filesystem, write_text
 
+# Decision streams fold their committed outputs into a snapshot after this many batches.
+COMPACT_EVERY = 50
+
 
 class CommitLog:
     """Per-batch outputs under ``<out>/batches``: each batch writes to a fresh attempt folder and
     commits by writing a marker that names it. A replayed batch that already committed is skipped;
-    an attempt that never committed is ignored by readers."""
+    an attempt that never committed is ignored by readers. ``compact`` folds the committed outputs
+    of a part into one snapshot under ``<out>/snapshots``, so later reads list and scan only the
+    batches committed after it."""
 
     def __init__(self, spark: SparkSession, out: str):
         self.spark = spark
         self.root = f"{out.rstrip('/')}/batches"
+        self.snapshots = f"{out.rstrip('/')}/snapshots"
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.root}/{batch_id:012d}"
@@ -49,7 +55,8 @@ class CommitLog:
     def commit(self, batch_id: int, attempt: str) -> None:
         write_text(self.spark, f"{self._folder(batch_id)}/_COMMITTED", attempt.rsplit("/", 1)[1])
 
-    def attempts(self, before: int | None = None) -> list[tuple[int, str]]:
+    def attempts(self, before: int | None = None, after: int | None = None) -> list[tuple[int, str]]:
+        """Committed (batch id, attempt folder) pairs with ``after < id < before``."""
         fs, root = filesystem(self.spark, self.root)
         if not fs.exists(root):
             return []
@@ -59,17 +66,64 @@ class CommitLog:
             if not name.isdigit():
                 continue
             batch_id = int(name)
-            if before is not None and batch_id >= before:
+            if (before is not None and batch_id >= before) or (after is not None and batch_id <= after):
                 continue
             attempt = self.committed_attempt(batch_id)
             if attempt:
                 found.append((batch_id, attempt))
         return sorted(found)
 
+    def _snapshot_root(self, part: str) -> str:
+        return f"{self.snapshots}/{part}"
+
+    def latest_snapshot(self, part: str, before: int | None = None) -> tuple[int, str] | None:
+        """The finished snapshot of ``part`` that covers the most batches below ``before``."""
+        fs, root = filesystem(self.spark, self._snapshot_root(part))
+        if not fs.exists(root):
+            return None
+        best = None
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if not name.startswith("upto-"):
+                continue
+            upto = int(name.split("-")[1])
+            if before is not None and upto >= before:
+                continue
+            folder = f"{self._snapshot_root(part)}/{name}"
+            done_fs, done = filesystem(self.spark, f"{folder}/_DONE")
+            if done_fs.exists(done) and (best is None or upto > best[0]):
+                best = (upto, folder)
+        return best
+
     def read(self, part: str, before: int | None = None) -> DataFrame | None:
-        """One scan over ``part`` of every committed batch, with the batch id taken from the file path."""
-        paths = [f"{attempt}/{part}" for _, attempt in self.attempts(before)]
-        if not paths:
+        """``part`` of every committed batch below ``before``, with its batch id.
+
+        The newest finished snapshot is read as one folder, and only the
+        batches after it are listed and scanned; those take their batch id
+        from the file path.
+        """
+        snap = self.latest_snapshot(part, before)
+        frames = []
+        if snap is not None:
+            frames.append(self.spark.read.parquet(f"{snap[1]}/data"))
+        paths = [f"{attempt}/{part}" for _, attempt in self.attempts(before, snap[0] if snap else None)]
+        if paths:
+            batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batches/(\d+)/attempt-", 1).cast("long")
+            frames.append(self.spark.read.parquet(*paths).withColumn("batch_id", batch))
+        if not frames:
             return None
-        batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batches/(\d+)/attempt-", 1).cast("long")
-        return self.spark.read.parquet(*paths).withColumn("batch_id", batch)
+        return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+
+    def compact(self, part: str, upto: int) -> None:
+        """Rewrite ``part`` of every committed batch up to ``upto`` as one snapshot folder.
+
+        Rows keep their batch id, so readers see the same rows as before. The
+        snapshot counts only once its ``_DONE`` marker is written; an
+        interrupted compaction is ignored.
+        """
+        rows = self.read(part, upto + 1)
+        if rows is None:
+            return
+        folder = f"{self._snapshot_root(part)}/upto-{upto:012d}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{folder}/data")
+        write_text(self.spark, f"{folder}/_DONE", str(upto))

@@ -20,7 +20,7 @@ from slotwise.operators.admission import decide_admissions
 from slotwise.plans.publish import publish_tables
 from slotwise.session import use_utc, work_dir
 from slotwise.sources.tables import load_tables
-from slotwise.streaming.commit_log import CommitLog
+from slotwise.streaming.commit_log import COMPACT_EVERY, CommitLog
 from slotwise.streaming.sources import DEFAULT_DEDUP_DELAY, feed_glob, read_feed_stream, run_to_end
 
 
@@ -39,6 +39,7 @@ def slot_admission_stream(
     max_files_per_trigger: int | None = None,
     dedup_delay: str = DEFAULT_DEDUP_DELAY,
     publish: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Admit proposed slots as they arrive; publish the schedule with the admitted slots appended."""
     use_utc(spark)
@@ -58,6 +59,9 @@ def slot_admission_stream(
         decide_admissions(t, candidates, earlier, base_id).write.parquet(f"{attempt}/decisions")
         admitted_slots(spark.read.parquet(f"{attempt}/decisions")).write.parquet(f"{attempt}/admitted")
         log.commit(batch_id, attempt)
+        if (batch_id + 1) % compact_every == 0:
+            for part in ("decisions", "admitted"):
+                log.compact(part, batch_id)
 
     stream = read_feed_stream(spark, source, "slot_candidates", max_files_per_trigger)
     distinct = stream.withWatermark("submitted_at", dedup_delay).dropDuplicatesWithinWatermark(["seq"])

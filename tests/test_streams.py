@@ -112,3 +112,25 @@ def test_slot_admission_stream_matches_sequential_model(spark, sf01):
     assert {r.seq: r.outcome for r in rows} == want
     ids = [r.slot_id for r in rows if r.outcome == "accepted"]
     assert len(ids) == len(set(ids)) and None not in ids
+
+
+def test_booking_stream_with_compacted_state(spark, sf01):
+    folder = split_feed(sf01, "booking_commands", 5)
+    out = fresh(spark, "bstream-compact")
+    sc.booking_command_stream(spark, sf01, source=folder, out=out, max_files_per_trigger=2, publish=False, compact_every=1)
+    again = sc.booking_command_stream(spark, sf01, source=folder, out=out, max_files_per_trigger=1, compact_every=2)
+    got = {r.seq: (r.action, r.outcome, r.appointment_id) for r in again.collect()}
+    assert got == sequential_commands(sf01)
+
+
+def test_slot_admission_stream_with_compacted_state(spark, sf01):
+    from slotwise.streaming import slots as ss
+    from tests.test_admission import sequential_admission
+
+    folder = split_feed(sf01, "slot_candidates", 4)
+    out = fresh(spark, "admission-compact")
+    rows = ss.slot_admission_stream(spark, sf01, source=folder, out=out, max_files_per_trigger=1, compact_every=1).collect()
+    assert {r.seq: r.outcome for r in rows} == sequential_admission(sf01)
+    assert len(rows) == len({r.seq for r in rows})
+    snapshots = os.listdir(os.path.join(out, "snapshots", "admitted"))
+    assert len(snapshots) >= 3 and all(n.startswith("upto-") for n in snapshots)
