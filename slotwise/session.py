@@ -17,7 +17,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkSession:
-    """A session configured the way the jobs expect: UTC clock, AQE on, UI off."""
+    """A session configured the way the jobs expect: UTC clock, AQE on, UI off, RocksDB stream state."""
     builder = (
         SparkSession.builder.master(master)
         .appName("slotwise")
@@ -28,6 +28,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8) -> Spar
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Stream state (window counts kept for late rows, dedup keys) lives in RocksDB and spills to disk.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
