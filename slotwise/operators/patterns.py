@@ -10,7 +10,7 @@ spread over many tasks instead of being sorted in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.timeparams import DEFAULT_TZ
@@ -208,3 +208,52 @@ SELECT master_id, day, gap_start, start_ts AS gap_end,
        (epoch_us(start_ts) - epoch_us(gap_start)) / 60000000.0 AS gap_min, slot_id AS next_slot_id
 FROM s WHERE (epoch_us(start_ts) - epoch_us(gap_start)) / 60000000.0 >= 30
 """
+
+
+def retention_cohorts(visits: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Monthly cohorts of ``visits`` rows (``client_id``, ``start_ts``).
+
+    A client's cohort is the local month of their first visit. For each cohort
+    and each later month offset, counts the clients with a visit in that month.
+    Visits are first reduced to distinct (client, month) pairs, which Spark
+    combines map-side, so even a client with very many visits keeps at most one
+    row per month. The client's first month is then a window over those few
+    rows, and a cohort's size a window over its one count row per offset, so
+    the tables are scanned once and no window holds more rows than months.
+    """
+    month = F.trunc(F.from_utc_timestamp("start_ts", tz), "month")
+    v = visits.where(F.col("client_id").isNotNull() & F.col("start_ts").isNotNull()).select(
+        "client_id", month.alias("month")
+    ).distinct()
+    v = v.withColumn("cohort_month", F.min("month").over(Window.partitionBy("client_id")))
+    offset = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    counts = v.groupBy("cohort_month", offset.alias("months_after")).agg(F.count("*").alias("clients"))
+    size = F.max(F.when(F.col("months_after") == 0, F.col("clients"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_clients", size).withColumn(
+        "retention", F.col("clients") / F.col("cohort_clients")
+    )
+
+
+def client_retention_cohorts(spark: SparkSession, path: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per cohort month (the local month of a client's first completed visit) and month offset:
+    how many of the cohort's clients had a completed visit that month, and their share."""
+    use_utc(spark)
+    visits = _booked_slots(load_tables(spark, path)).where(F.col("status") == STATUS_COMPLETED)
+    return retention_cohorts(visits.select("client_id", "start_ts"), tz)
+
+
+CLIENT_RETENTION_COHORTS_SQL = """
+WITH v AS (
+  SELECT DISTINCT a.client_id, date_trunc('month', timezone('Europe/Moscow', s.start_ts))::DATE AS month
+  FROM appointments a JOIN schedule_slots s ON s.id = a.slot_id
+  WHERE a.status = 'завершена' AND a.client_id IS NOT NULL AND s.start_ts IS NOT NULL),
+f AS (SELECT client_id, min(month) AS cohort_month FROM v GROUP BY client_id),
+c AS (
+  SELECT f.cohort_month,
+         (year(v.month) - year(f.cohort_month)) * 12 + month(v.month) - month(f.cohort_month) AS months_after,
+         count(*) AS clients
+  FROM v JOIN f USING (client_id) GROUP BY 1, 2)
+SELECT c.cohort_month, c.months_after, c.clients, z.clients AS cohort_clients,
+       c.clients::DOUBLE / z.clients AS retention
+FROM c JOIN c z ON z.cohort_month = c.cohort_month AND z.months_after = 0
+"""

@@ -11,6 +11,7 @@ ORACLES = [
     (p.master_rebooking_rate, p.MASTER_REBOOKING_RATE_SQL),
     (p.review_response_latency, p.REVIEW_RESPONSE_LATENCY_SQL),
     (p.slot_gap_finder, p.SLOT_GAP_FINDER_SQL),
+    (p.client_retention_cohorts, p.CLIENT_RETENTION_COHORTS_SQL),
 ]
 
 
@@ -82,3 +83,24 @@ def test_rebooking_sees_only_strictly_later_live_bookings(spark):
     ).select("client_id", "master_id", "start_ts")
     got = {r.visit_id: r.next_start_ts for r in p.next_live_start(visits, live).collect()}
     assert got == {1: at(30), 2: at(95), 4: None, 6: None, 7: None, 8: None}
+
+
+def test_retention_cohorts_use_local_months_and_count_each_client_once(spark):
+    utc = dt.datetime
+    visits = spark.createDataFrame(
+        [
+            (1, utc(2025, 1, 10, 9)),
+            (1, utc(2025, 1, 20, 9)),  # a second January visit counts once
+            (1, utc(2025, 3, 5, 9)),
+            (2, utc(2025, 1, 31, 22)),  # 01:00 on 1 February in Moscow: a February client
+            (2, utc(2025, 2, 14, 9)),
+            (3, utc(2025, 1, 2, 9)),
+            (3, utc(2026, 1, 2, 9)),  # twelve months later
+            (None, utc(2025, 1, 2, 9)),  # no client: not counted
+            (4, None),  # no start time: not counted
+        ],
+        "client_id long, start_ts timestamp",
+    )
+    got = {(r.cohort_month, r.months_after): (r.clients, r.cohort_clients) for r in p.retention_cohorts(visits).collect()}
+    jan, feb = dt.date(2025, 1, 1), dt.date(2025, 2, 1)
+    assert got == {(jan, 0): (2, 2), (jan, 2): (1, 2), (jan, 12): (1, 2), (feb, 0): (1, 1)}
