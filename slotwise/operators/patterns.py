@@ -257,3 +257,63 @@ SELECT c.cohort_month, c.months_after, c.clients, z.clients AS cohort_clients,
        c.clients::DOUBLE / z.clients AS retention
 FROM c JOIN c z ON z.cohort_month = c.cohort_month AND z.months_after = 0
 """
+
+
+def master_weekly_utilization(spark: SparkSession, path: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per master and local week (starting Monday): slot minutes offered, minutes with a live booking, and their share."""
+    use_utc(spark)
+    return weekly_utilization(load_tables(spark, path), tz)
+
+
+def weekly_utilization(t: Tables, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Offered and booked slot minutes per master and local week of ``t``.
+
+    A slot counts as booked when at least one appointment that is not
+    cancelled points at it; several such appointments still count the slot
+    once. The live slot ids are reduced per slot first (combined map-side), and
+    that result is already partitioned by slot id, so the join with the slots
+    adds only the slots' shuffle. The totals are a plain aggregation per
+    (master, week), combined map-side, so a master with very many slots is
+    summed in every task that holds its rows. Slots whose start is not before
+    their end are left out.
+    """
+    live = (
+        t.appointments.where(F.col("status").isin(*LIVE_STATUSES) & F.col("slot_id").isNotNull())
+        .groupBy("slot_id")
+        .agg(F.lit(True).alias("booked"))
+    )
+    slots = t.slots.where(F.col("start_ts") < F.col("end_ts")).select(
+        "master_id", F.col("id").alias("slot_id"), "start_ts", "end_ts"
+    )
+    minutes = (F.unix_micros("end_ts") - F.unix_micros("start_ts")) / F.lit(60_000_000)
+    week = F.to_date(F.date_trunc("week", F.from_utc_timestamp("start_ts", tz))).alias("week")
+    booked = F.coalesce(F.col("booked"), F.lit(False))
+    return (
+        slots.join(live, "slot_id", "left")
+        .groupBy("master_id", week)
+        .agg(
+            F.count("*").alias("slots"),
+            F.sum(minutes).alias("offered_min"),
+            F.count_if(booked).alias("booked_slots"),
+            F.coalesce(F.sum(F.when(booked, minutes)), F.lit(0.0)).alias("booked_min"),
+        )
+        .withColumn("utilization", F.col("booked_min") / F.col("offered_min"))
+    )
+
+
+MASTER_WEEKLY_UTILIZATION_SQL = """
+WITH live AS (
+  SELECT DISTINCT slot_id FROM appointments
+  WHERE status IN ('ожидает подтверждения', 'подтверждена', 'завершена') AND slot_id IS NOT NULL),
+s AS (
+  SELECT s.master_id, date_trunc('week', timezone('Europe/Moscow', s.start_ts))::DATE AS week,
+         (epoch_us(s.end_ts) - epoch_us(s.start_ts)) / 60000000.0 AS minutes,
+         l.slot_id IS NOT NULL AS booked
+  FROM schedule_slots s LEFT JOIN live l ON l.slot_id = s.id
+  WHERE s.start_ts < s.end_ts)
+SELECT master_id, week, count(*) AS slots, sum(minutes) AS offered_min,
+       count(*) FILTER (WHERE booked) AS booked_slots,
+       coalesce(sum(minutes) FILTER (WHERE booked), 0) AS booked_min,
+       coalesce(sum(minutes) FILTER (WHERE booked), 0) / sum(minutes) AS utilization
+FROM s GROUP BY master_id, week
+"""

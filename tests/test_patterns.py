@@ -12,6 +12,7 @@ ORACLES = [
     (p.review_response_latency, p.REVIEW_RESPONSE_LATENCY_SQL),
     (p.slot_gap_finder, p.SLOT_GAP_FINDER_SQL),
     (p.client_retention_cohorts, p.CLIENT_RETENTION_COHORTS_SQL),
+    (p.master_weekly_utilization, p.MASTER_WEEKLY_UTILIZATION_SQL),
 ]
 
 
@@ -104,3 +105,38 @@ def test_retention_cohorts_use_local_months_and_count_each_client_once(spark):
     got = {(r.cohort_month, r.months_after): (r.clients, r.cohort_clients) for r in p.retention_cohorts(visits).collect()}
     jan, feb = dt.date(2025, 1, 1), dt.date(2025, 2, 1)
     assert got == {(jan, 0): (2, 2), (jan, 2): (1, 2), (jan, 12): (1, 2), (feb, 0): (1, 1)}
+
+
+def test_weekly_utilization_counts_each_booked_slot_once_in_its_local_week(spark):
+    utc = dt.datetime
+    done, cancelled, pending = "завершена", "отменена", "ожидает подтверждения"
+    # (slot id, master, start in UTC, minutes)
+    slots = [
+        (1, 9, utc(2025, 3, 3, 9), 60),  # Monday: booked twice, counted once
+        (2, 9, utc(2025, 3, 4, 9), 30),  # only a cancelled booking: free
+        (3, 9, utc(2025, 3, 9, 22), 90),  # Sunday 22:00 UTC is Monday 01:00 in Moscow: next week
+        (4, 9, utc(2025, 3, 5, 9), 0),  # empty slot: left out
+        (5, 8, utc(2025, 3, 6, 9), 45),  # another master, no bookings
+    ]
+    slot_df = spark.createDataFrame(
+        [(i, m, s, s + dt.timedelta(minutes=n), False) for i, m, s, n in slots],
+        "id long, master_id long, start_ts timestamp, end_ts timestamp, is_booked boolean",
+    )
+    # (appointment id, slot, status)
+    appts = [(1, 1, done), (2, 1, pending), (3, 2, cancelled), (4, 3, pending), (5, None, pending)]
+    a = spark.createDataFrame(
+        [(i, 5, 1, 9, 1, s, st, utc(2025, 3, 1)) for i, s, st in appts],
+        "id long, client_id long, salon_id long, master_id long, service_id long, slot_id long, "
+        "status string, created_at timestamp",
+    )
+    t = Tables(spark, frames={"schedule_slots": slot_df, "appointments": a})
+    got = {
+        (r.master_id, r.week): (r.slots, r.offered_min, r.booked_slots, r.booked_min, r.utilization)
+        for r in p.weekly_utilization(t).collect()
+    }
+    wk1, wk2 = dt.date(2025, 3, 3), dt.date(2025, 3, 10)
+    assert got == {
+        (9, wk1): (2, 90.0, 1, 60.0, 60.0 / 90.0),
+        (9, wk2): (1, 90.0, 1, 90.0, 1.0),
+        (8, wk1): (1, 45.0, 0, 0.0, 0.0),
+    }
