@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,7 +77,7 @@ def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "token_
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     @F.pandas_udf("array<int>")
-    def to_ids(texts: Iterator["pd.Series"]) -> Iterator["pd.Series"]:  # noqa: F821
+    def to_ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         enc = encoding(ranks.value)
         for batch in texts:
             yield batch.map(lambda t: encode(enc, t))
