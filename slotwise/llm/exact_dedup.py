@@ -30,6 +30,10 @@ def single_spaced(text: Column) -> Column:
     )
 
 
+def text_digest(text: Column) -> Column:
+    return F.sha2(single_spaced(text).cast("binary"), 256)
+
+
 def _positions(digest: Column, log2_bits: int) -> list[Column]:
     """Two independent bit positions (from 0) of a hexadecimal digest."""
     return [
@@ -66,9 +70,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     where no row of the text has an id. Other columns are ignored; an empty
     table gives an empty result.
     """
-    rows = docs.select(
-        F.col(id_col).alias("_id"), F.sha2(single_spaced(F.col(text_col)).cast("binary"), 256).alias("_digest")
-    )
+    rows = docs.select(F.col(id_col).alias("_id"), text_digest(F.col(text_col)).alias("_digest"))
     blocks = repeated_positions(rows, log2_bits)
     first, second = _positions(F.col("_digest"), log2_bits)
     tested = rows
@@ -96,8 +98,14 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    gone = find_copies(docs, id_col, text_col).where(~F.col("kept")).select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs[id_col].eqNullSafe(gone["_gone"]), "left_anti")
+    gone = (
+        find_copies(docs, id_col, text_col)
+        .where(~F.col("kept"))
+        .select(F.col("doc_id").alias("_gone"), F.col("text_sha256").alias("_digest"))
+        .distinct()
+    )
+    same = docs[id_col].eqNullSafe(gone["_gone"]) & (text_digest(docs[text_col]) == gone["_digest"])
+    return docs.join(gone, same, "left_anti")
 
 
 def document_copies(spark: SparkSession, path: str) -> DataFrame:
