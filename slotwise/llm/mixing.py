@@ -69,9 +69,8 @@ def mix_sources(
     they bring the source nearer to its target. Long texts are drawn first, each
     with the chance that its source's fraction gives, and short ones fill the
     rest, so the source is off by about half a short document. The order is
-    cut into 1,024 buckets by hash, and only the bucket where the target is
-    reached is sorted, so a source with most of the rows is spread over many
-    tasks. Reruns agree: the order depends on the seed, the id and the text
+    cut into buckets by hash, and only the bucket where the target is reached is
+    sorted, so a source with most of the rows is spread over many tasks. Reruns agree: the order depends on the seed, the id and the text
     alone. Null and empty texts have size 0. A null source is a source. An
     empty table gives an empty result.
     """
@@ -97,11 +96,12 @@ def mix_sources(
         .select(F.col("_source").alias("_s"), "source_size", "target", "_whole", "_extra")
     )
     share = F.pmod("_order", F.lit(1 << 20)) / F.lit(float(1 << 20))
-    long_text = F.col("_size") * LONG_PART > F.col("_extra")
+    spread = F.pmod(F.shiftright("_order", 20), F.lit(BUCKETS))
+    long_text = (F.col("_extra") > 0) & (F.col("_size") * LONG_PART > F.col("_extra"))
     bucket = (
-        F.when(long_text & (share * F.col("source_size") < F.col("_extra")), F.lit(-1))
-        .when(long_text, F.lit(BUCKETS))
-        .otherwise(F.pmod(F.shiftright("_order", 20), F.lit(BUCKETS)))
+        F.when(long_text & (share * F.col("source_size") < F.col("_extra")), spread - BUCKETS)
+        .when(long_text, spread + BUCKETS)
+        .otherwise(spread)
     )
     rows = rows.join(targets, F.col("_source").eqNullSafe(F.col("_s"))).withColumn("_bucket", bucket.cast("int"))
 
