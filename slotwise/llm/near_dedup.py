@@ -8,7 +8,8 @@ for a chance of about 1 in 200,000.
 1. Documents with equal sets are one node from here on.
 2. Inverted lists of sketch values give candidates. Because a pair shares at
    least half its values, it also shares one of the rarer half of each
-   sketch, and only those are listed. Values that many documents have, such as
+   sketch, and only those are listed. Short sets must share more, so they are
+   listed under fewer values. Values that many documents have, such as
    those of a common passage, are hardly ever among them.
 3. Every document is first compared with the smallest document of each of its
    lists. After that, most lists lie in one component. Only pairs from
@@ -35,6 +36,7 @@ from slotwise.session import ship_package
 K = 64
 SHINGLE = 5
 PERCENT = 75
+FILTER = 4  # 64-bit words of the bit filter of a sketch
 ROWS = 256  # texts hashed at a time; keeps the arrays in the processor's cache
 
 
@@ -48,8 +50,15 @@ def _sets(texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
         yield at, [np.sort(s.view(np.int64)) for s in shingle_sets(texts.slice(at, ROWS), SHINGLE)]
 
 
+def _bits(sketch: np.ndarray) -> list[int]:
+    """A small Bloom filter of a sketch with one bit per value."""
+    bits = np.zeros(FILTER * 64, dtype=np.uint8)
+    bits[sketch % (FILTER * 64)] = 1
+    return np.packbits(bits).view(np.int64).tolist()
+
+
 def sketch_documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id, n, set_key, sketch``: set size, a 128-bit key of the whole set, and its smallest values."""
+    """``id, n, set_key, sketch, bits``: set size, a 128-bit key of the whole set, its smallest values and their filter."""
     import hashlib
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,12 +71,13 @@ def sketch_documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(keys, pa.binary()),
                         _lists([s[:K] for s in sets]),
+                        pa.array([_bits(s[:K]) for s in sets], pa.list_(pa.int64())),
                     ],
-                    names=["id", "n", "set_key", "sketch"],
+                    names=["id", "n", "set_key", "sketch", "bits"],
                 )
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "id long, n long, set_key binary, sketch array<long>")
+    return rows.mapInArrow(run, "id long, n long, set_key binary, sketch array<long>, bits array<long>")
 
 
 def full_sets(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -82,8 +92,19 @@ def full_sets(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str) ->
     return rows.join(nodes, "node", "left_semi").mapInArrow(run, "node long, members array<long>")
 
 
+def needed(n: Column) -> Column:
+    """How many sketch values a set of size ``n`` shares with any set that is similar enough.
+
+    Up to 96 shingles this is certain: a sketch of ``K`` values misses little or
+    nothing of the union. Above, it is half the sketch.
+    """
+    return F.greatest(
+        F.least(F.ceil(n * PERCENT / 100), K - F.floor(n / 3)), F.when(n > K, K // 2).otherwise(0)
+    ).cast("int")
+
+
 def rare_keys(nodes: DataFrame) -> DataFrame:
-    """``value, node, n``: the rarer half of each sketch, without values that only one document has."""
+    """``value, node, n``: the rarer part of each sketch, without values that only one document has."""
     values = nodes.select("node", "n", F.size("sketch").alias("k"), F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("df")).where("df > 1")
     shared = (
@@ -91,9 +112,9 @@ def rare_keys(nodes: DataFrame) -> DataFrame:
         .groupBy("node", "n", "k")
         .agg(F.sort_array(F.collect_list(F.struct("df", "value"))).alias("by_rarity"))
     )
-    # A pair shares ceil(k / 2) values or more, so its rarest shared one is among the first k - ceil(k / 2) + 1.
+    # With s shared values in a pair, its rarest one is among the first k - s + 1 of each.
     # Values of one document alone are the rarest of all and take up the first places.
-    first = F.floor(F.col("k") / 2) + 1 - (F.col("k") - F.size("by_rarity"))
+    first = F.size("by_rarity") - needed(F.col("n")) + 1
     return (
         shared.withColumn("first", first.cast("int"))
         .where("first > 0")
@@ -102,6 +123,12 @@ def rare_keys(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _filters_allow(a: str, n: str, b: str) -> Column:
+    """Whether the values of sketch ``a`` that are surely not in ``b`` leave enough to share."""
+    missing = sum(F.bit_count(F.col(a)[i].bitwiseAND(F.bitwise_not(F.col(b)[i]))) for i in range(FILTER))
+    return missing <= F.least(n, F.lit(K)) - needed(F.col(n))
+
+
 def _sizes_allow(a: Column, b: Column) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT
 
@@ -125,7 +152,7 @@ def confirm(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _across(keys: DataFrame, labels: DataFrame, smallest: DataFrame) -> DataFrame:
+def _across(keys: DataFrame, nodes: DataFrame, labels: DataFrame, smallest: DataFrame) -> DataFrame:
     """Candidate pairs whose documents are not yet in one component.
 
     In each list, every such pair has a document outside the list's largest
@@ -142,14 +169,17 @@ def _across(keys: DataFrame, labels: DataFrame, smallest: DataFrame) -> DataFram
         .where("parts > 1")
         .join(smallest, "value")
     )
-    placed = placed.join(mixed, "value").where("node <> pivot").drop("pivot", "parts")
-    other = placed.select("value", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("part"))
+    placed = placed.join(mixed, "value").where("node <> pivot").drop("pivot", "parts").join(nodes.select("node", "bits"), "node")
+    other = placed.select(
+        "value", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("part"), F.col("bits").alias("bits_b")
+    )
     return (
         placed.where("component <> main")
         .join(other, "value")
         .where(F.col("component") != F.col("part"))
         .where((F.col("part") == F.col("main")) | (F.col("node") < F.col("b")))
         .where(_sizes_allow(F.col("n"), F.col("m")))
+        .where(_filters_allow("bits", "n", "bits_b") & _filters_allow("bits_b", "m", "bits"))
         .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
         .distinct()
     )
@@ -174,7 +204,7 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     nodes = (
         rows.where("n > 0 and id is not null")
         .groupBy("set_key")
-        .agg(F.min("id").alias("node"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+        .agg(F.min("id").alias("node"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("bits").alias("bits"))
     )
     nodes = saved(nodes, "distinct-sets")
     keys = saved(rare_keys(nodes), "sketch-lists")
@@ -189,7 +219,7 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     links = saved(confirm(first, nodes, sets), "confirmed")
     labels = connected_components(links)
-    more = saved(confirm(_across(keys, labels, smallest.select("value", "pivot")), nodes, sets), "confirmed")
+    more = saved(confirm(_across(keys, nodes, labels, smallest.select("value", "pivot")), nodes, sets), "confirmed")
     if not more.isEmpty():
         labels = connected_components(links.unionByName(more))
 

@@ -226,9 +226,9 @@ def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def find_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``id, removed``: runs (start, stop) of words to remove, for documents ``(id, text)`` that have any."""
+    """``id, removed``: runs (start, stop) of words to remove, for documents ``(id, text)`` with ids that have any."""
     ordered = Window.partitionBy("key").orderBy("id", "place")
-    found = find_segments(docs.where("id is not null"))
+    found = find_segments(docs)
     again = F.lag("id").over(ordered).isNotNull() | F.lead("id").over(ordered).isNotNull() | (F.col("place") % 2 == 1)
     wanted = found.withColumn("again", again).where("again").drop("again")
     shards = cut_segments(docs, wanted).repartition("key").sortWithinPartitions("key", "id", "place")
@@ -277,9 +277,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                     names=["doc_id", "n_words", "n_removed", "text"],
                 )
 
+    # The same filter as in the search, so that both joins read one shuffle of the texts.
+    known = rows.where("id is not null")
     return (
-        rows.join(find_repeated_passages(rows), "id", "left")
+        known.join(find_repeated_passages(known), "id", "left")
         .select("id", "text", "removed")
+        .unionByName(rows.where("id is null"), allowMissingColumns=True)
         .mapInArrow(run, "doc_id long, n_words long, n_removed long, text string")
     )
 
