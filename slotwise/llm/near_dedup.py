@@ -12,9 +12,10 @@ for a chance of about 1 in 200,000.
    listed under fewer values. Values that many documents have, such as
    those of a common passage, are hardly ever among them.
 3. Every document is first compared with the smallest document of each of its
-   lists. After that, most lists lie in one component. Only pairs from
-   different components are compared further, so a group of thousands of
-   copies costs about one comparison each and no link is lost.
+   lists, its pivot. After that, most lists lie in one component. Only pairs
+   from different components are compared further, and of those only the ones
+   whose distances to the pivot allow a link. So a group of thousands of copies
+   costs about one comparison each, and no link is lost.
 4. The sketch of a pair's union estimates its similarity and drops clear
    misses; the full shingle sets confirm the rest.
 """
@@ -133,54 +134,75 @@ def _sizes_allow(a: Column, b: Column) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT
 
 
-def confirm(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets reach the similarity."""
+def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a, b, both, total``: the sizes of the intersection and the union of the full sets of each pair."""
+    both = F.size(F.array_intersect("members_a", "members_b"))
+    return (
+        pairs.join(sets.select(F.col("node").alias("b"), F.col("members").alias("members_b")), "b")
+        .join(sets.select(F.col("node").alias("a"), F.col("members").alias("members_a")), "a")
+        .select("a", "b", both.alias("both"), (F.size("members_a") + F.size("members_b") - both).alias("total"))
+    )
+
+
+SIMILAR = f"both * 100L >= total * {PERCENT}L"
+
+
+def likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs whose union's sketch has at least half its values in both."""
     sketch = nodes.select("node", "sketch")
     union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, K)
-    likely = (
+    return (
         pairs.join(sketch.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b")), "b")
         .join(sketch.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a")), "a")
         .where(F.size(F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b"))) * 2 >= F.size(union))
         .select("a", "b")
     )
-    both = F.size(F.array_intersect("members_a", "members_b"))
-    return (
-        likely.join(sets.select(F.col("node").alias("b"), F.col("members").alias("members_b")), "b")
-        .join(sets.select(F.col("node").alias("a"), F.col("members").alias("members_a")), "a")
-        .where(both * 100 >= (F.size("members_a") + F.size("members_b") - both) * PERCENT)
-        .select("a", "b")
-    )
 
 
-def _across(keys: DataFrame, nodes: DataFrame, labels: DataFrame, smallest: DataFrame) -> DataFrame:
+def _across(stars: DataFrame, compared: DataFrame, nodes: DataFrame, labels: DataFrame) -> DataFrame:
     """Candidate pairs whose documents are not yet in one component.
 
-    In each list, every such pair has a document outside the list's largest
-    component, so only those documents are joined with the list.
+    Documents that share a value share the value's pivot. Around each pivot,
+    every open pair has a document outside the largest component, so only those
+    are joined with the rest. Jaccard distance is a metric: two documents
+    whose distances to the pivot differ by more than the limit are further apart than
+    the limit, and need no comparison.
     """
-    placed = keys.join(labels, "node", "left").select(
-        "value", "node", "n", F.coalesce("component", "node").alias("component")
+    size_gap = 1 - F.least("n", "m") / F.greatest("n", "m")
+    known = compared.select(F.col("a").alias("pivot"), F.col("b").alias("node"), (1 - F.col("both") / F.col("total")).alias("d"))
+    placed = (
+        stars.join(known, ["pivot", "node"], "left")
+        .join(labels, "node", "left")
+        .join(nodes.select("node", "bits"), "node")
+        .select(
+            "pivot",
+            "node",
+            "n",
+            "bits",
+            F.coalesce("component", "node").alias("component"),
+            F.coalesce("d", size_gap).alias("nearest"),
+            F.coalesce("d", F.lit(1.0)).alias("farthest"),
+        )
     )
     mixed = (
-        placed.groupBy("value", "component")
+        placed.groupBy("pivot", "component")
         .agg(F.count("*").alias("c"))
-        .groupBy("value")
+        .groupBy("pivot")
         .agg(F.count("*").alias("parts"), F.max_by("component", "c").alias("main"))
         .where("parts > 1")
-        .join(smallest, "value")
-    )
-    placed = placed.join(mixed, "value").where("node <> pivot").drop("pivot", "parts").join(nodes.select("node", "bits"), "node")
-    other = placed.select(
-        "value", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("part"), F.col("bits").alias("bits_b")
     )
+    placed = saved(placed.join(mixed.drop("parts"), "pivot"), "open-stars")
+    other = placed.select("pivot", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "bits", "component", "nearest", "farthest")])
+    limit = 1 - PERCENT / 100 + 1e-9
     return (
         placed.where("component <> main")
-        .join(other, "value")
-        .where(F.col("component") != F.col("part"))
-        .where((F.col("part") == F.col("main")) | (F.col("node") < F.col("b")))
-        .where(_sizes_allow(F.col("n"), F.col("m")))
-        .where(_filters_allow("bits", "n", "bits_b") & _filters_allow("bits_b", "m", "bits"))
-        .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
+        .join(other, "pivot")
+        .where(F.col("component") != F.col("component_b"))
+        .where((F.col("component_b") == F.col("main")) | (F.col("node") < F.col("node_b")))
+        .where(_sizes_allow(F.col("n"), F.col("n_b")))
+        .where((F.col("nearest") - F.col("farthest_b") <= limit) & (F.col("nearest_b") - F.col("farthest") <= limit))
+        .where(_filters_allow("bits", "n", "bits_b") & _filters_allow("bits_b", "n_b", "bits"))
+        .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
         .distinct()
     )
 
@@ -211,15 +233,13 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sets = saved(full_sets(docs, keys.select("node").distinct(), id_col, text_col), "shingle-sets")
 
     smallest = keys.groupBy("value").agg(F.min("node").alias("pivot"), F.min_by("n", "node").alias("m"))
-    first = (
-        keys.join(smallest, "value")
-        .where((F.col("node") != F.col("pivot")) & _sizes_allow(F.col("n"), F.col("m")))
-        .select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-        .distinct()
-    )
-    links = saved(confirm(first, nodes, sets), "confirmed")
+    stars = saved(keys.join(smallest, "value").where("node <> pivot").select("pivot", "m", "node", "n").distinct(), "stars")
+    first = stars.where(_sizes_allow(F.col("n"), F.col("m"))).select(F.col("pivot").alias("a"), F.col("node").alias("b"))
+    compared = saved(compare(first, sets), "compared")
+    links = compared.where(SIMILAR).select("a", "b")
     labels = connected_components(links)
-    more = saved(confirm(_across(keys, nodes, labels, smallest.select("value", "pivot")), nodes, sets), "confirmed")
+    rest = likely(_across(stars, compared, nodes, labels), nodes)
+    more = saved(compare(rest, sets).where(SIMILAR).select("a", "b"), "confirmed")
     if not more.isEmpty():
         labels = connected_components(links.unionByName(more))
 
