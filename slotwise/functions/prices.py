@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from slotwise.functions.text import strip_ws
 from slotwise.schema import MAX_PRICE, MIN_PRICE, MONEY
 
-# Optional sign, digits, optional point followed by digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# Optional sign, digits, optional point followed by digits, and not even a newline after them.
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def cleaned_price_text(col: Column) -> Column:

@@ -39,7 +39,7 @@ def booking_features(t: Tables, tz: str = DEFAULT_TZ) -> DataFrame:
         "status",
         "start_ts",
         F.log1p(F.greatest(lead_h, F.lit(0.0))).alias("log_lead_h"),
-        F.least(F.greatest(lead_h / 24.0, F.lit(0.0)), F.lit(365.0)).alias("lead_days"),
+        F.greatest(lead_h / 24.0, F.lit(0.0)).alias("lead_days"),
         F.log1p("_prior").alias("prior_bookings_log"),
         ((F.unix_micros("end_ts") - F.unix_micros("start_ts")) / F.lit(60_000_000)).alias("duration_min"),
         F.hour(local).cast("double").alias("hour"),

@@ -202,7 +202,8 @@ def slot_grid(
     spark = masters.sparkSession
     if days <= 0 or last < first or step_min <= 0:
         return spark.createDataFrame([], "master_id bigint, start_ts timestamp, end_ts timestamp")
-    if last + step_min >= 24 * 60 or first < 0:
+    last_start = first + (last - first) // step_min * step_min
+    if last_start + step_min >= 24 * 60 or first < 0:
         raise ValueError("grid slots must start and end within one local day")
     day0 = F.to_date(F.lit(str(start_day)))
     local_start = F.col("_day").cast("timestamp") + F.make_dt_interval(mins=F.col("_minute"))

@@ -2,7 +2,8 @@
 
 The nine tables are registered as temporary views under their own names, and
 the statement is handed to Spark SQL with ``?`` markers bound from ``args``,
-so values are never pasted into the text. Only read statements are accepted.
+so values are never pasted into the text. The statement runs as a subquery,
+which lets only read queries through.
 """
 
 from __future__ import annotations
@@ -24,8 +25,6 @@ WHERE s.city = ? AND COALESCE(o.price, v.base_price) >= ?
 """
 CITY_PRICE_ARGS = ("Северград", 1000)
 
-READ_PREFIXES = ("select", "with", "values", "table")
-
 
 def register_views(spark: SparkSession, path: str) -> None:
     t = load_tables(spark, path)
@@ -35,11 +34,9 @@ def register_views(spark: SparkSession, path: str) -> None:
 
 def run_bound(spark: SparkSession, path: str, sql: str, args: Sequence = ()) -> DataFrame:
     """Bind ``args`` to the ``?`` markers of a read query over the tables under ``path``."""
-    head = sql.lstrip().lstrip("(").lstrip().lower()
-    if not head.startswith(READ_PREFIXES):
-        raise ValueError("only read queries can be run")
     register_views(spark, path)
-    return spark.sql(sql, args=list(args))
+    # Only a query can stand in a FROM clause, so a write statement does not parse there.
+    return spark.sql(f"SELECT * FROM (\n{sql}\n)", args=list(args))
 
 
 def run_bound_query(spark: SparkSession, path: str, sql: str = CITY_PRICE_QUERY, args: Sequence = CITY_PRICE_ARGS) -> DataFrame:

@@ -53,7 +53,13 @@ class CommitLog:
         return f"{self._folder(batch_id)}/attempt-{uuid.uuid4().hex[:12]}"
 
     def commit(self, batch_id: int, attempt: str) -> None:
-        write_text(self.spark, f"{self._folder(batch_id)}/_COMMITTED", attempt.rsplit("/", 1)[1])
+        """Write the marker under another name and rename it, so that it is never seen half-written."""
+        name = attempt.rsplit("/", 1)[1]
+        fs, draft = filesystem(self.spark, f"{self._folder(batch_id)}/_{name}")
+        write_text(self.spark, f"{self._folder(batch_id)}/_{name}", name)
+        _, marker = filesystem(self.spark, f"{self._folder(batch_id)}/_COMMITTED")
+        if not fs.rename(draft, marker):
+            raise OSError(f"could not commit batch {batch_id}")
 
     def attempts(self, before: int | None = None, after: int | None = None) -> list[tuple[int, str]]:
         """Committed (batch id, attempt folder) pairs with ``after < id < before``."""

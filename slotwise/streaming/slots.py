@@ -21,7 +21,7 @@ from slotwise.plans.publish import publish_tables
 from slotwise.session import use_utc, work_dir
 from slotwise.sources.tables import load_tables
 from slotwise.streaming.commit_log import COMPACT_EVERY, CommitLog
-from slotwise.streaming.sources import DEFAULT_DEDUP_DELAY, feed_glob, read_feed_stream, run_to_end
+from slotwise.streaming.sources import feed_glob, read_feed_stream, run_to_end
 
 
 def admitted_slots(decisions: DataFrame) -> DataFrame:
@@ -37,7 +37,6 @@ def slot_admission_stream(
     source: str | None = None,
     out: str | None = None,
     max_files_per_trigger: int | None = None,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
     publish: bool = True,
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
@@ -64,7 +63,7 @@ def slot_admission_stream(
                 log.compact(part, batch_id)
 
     stream = read_feed_stream(spark, source, "slot_candidates", max_files_per_trigger)
-    distinct = stream.withWatermark("submitted_at", dedup_delay).dropDuplicatesWithinWatermark(["seq"])
+    distinct = stream.dropDuplicates(["seq"])  # no watermark, which would drop new rows that arrive late
     query = (
         distinct.writeStream.foreachBatch(decide_batch)
         .option("checkpointLocation", f"{out}/_checkpoints/decisions")

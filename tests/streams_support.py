@@ -6,8 +6,8 @@ import tempfile
 import pyarrow.parquet as pq
 
 
-def split_feed(path: str, name: str, parts: int) -> str:
-    """Copy ``<path>/<name>.parquet`` into ``parts`` files in row order, with increasing file times."""
+def split_feed(path: str, name: str, parts: int, newest_first: bool = False) -> str:
+    """Copy ``<path>/<name>.parquet`` into ``parts`` files in row order; file times rise, or fall if ``newest_first``."""
     table = pq.read_table(os.path.join(path, f"{name}.parquet"))
     folder = tempfile.mkdtemp(prefix=f"slotwise-{name}-")
     step = -(-table.num_rows // parts)
@@ -15,5 +15,6 @@ def split_feed(path: str, name: str, parts: int) -> str:
         chunk = table.slice(i * step, step)
         f = os.path.join(folder, f"part-{i:04d}.parquet")
         pq.write_table(chunk, f)
-        os.utime(f, (1_700_000_000 + i, 1_700_000_000 + i))
+        when = 1_700_000_000 + (-i if newest_first else i)
+        os.utime(f, (when, when))
     return folder

@@ -20,7 +20,6 @@ def sequential_commands(path):
     users = {r[0] for r in con.sql("SELECT id FROM users").fetchall()}
     salons = {r[0] for r in con.sql("SELECT id FROM salons").fetchall()}
     services = {r[0] for r in con.sql("SELECT id FROM services").fetchall()}
-    base = con.sql("SELECT max(id) FROM appointments").fetchall()[0][0]
     rows = con.sql(
         "SELECT DISTINCT seq, action, client_id, salon_id, master_id, service_id, slot_id, appointment_id "
         "FROM booking_commands ORDER BY seq"
@@ -44,8 +43,8 @@ def sequential_commands(path):
                 o = "accepted"
                 st[1] = True
                 used.add(slot)
-                appts[base + seq] = ["подтверждена", slot]
-            out[seq] = (act, o, base + seq if o == "accepted" else None)
+                appts[-seq] = ["подтверждена", slot]
+            out[seq] = (act, o, -seq if o == "accepted" else None)
         elif act == "cancel":
             a = appts.get(appt)
             if a is None:
@@ -63,6 +62,45 @@ def sequential_commands(path):
     return out
 
 
+def decided(rows, path):
+    """Decisions by seq, after a check that no new id is stored or named by a command."""
+    rows = [tuple(r) for r in rows]
+    assert len(rows) == len({r[0] for r in rows})
+    con = duck(path)
+    taken = {r[0] for r in con.sql("SELECT id FROM appointments UNION SELECT appointment_id FROM booking_commands").fetchall()}
+    made = [i for _, _, outcome, i in rows if outcome == "accepted"]
+    assert len(made) == len(set(made)) and not taken & set(made)
+    return {seq: (act, outcome, i) for seq, act, outcome, i in rows}
+
+
+def test_no_row_is_lost_when_the_newest_file_comes_first(spark, sf001):
+    from slotwise.streaming import slots as ss
+
+    folder = split_feed(sf001, "booking_commands", 3, newest_first=True)
+    options = {"source": folder, "max_files_per_trigger": 1}
+    assert_same(sc.ingest_booking_command_log(spark, sf001, out=fresh(spark, "late"), **options), sf001, sc.INGEST_BOOKING_COMMAND_LOG_SQL)
+    windows = sc.booking_demand_windows_stream(spark, sf001, out=fresh(spark, "late-windows"), **options)
+    assert_same(windows, sf001, sc.BOOKING_DEMAND_WINDOWS_STREAM_SQL)
+    seqs = lambda name: sorted(r[0] for r in duck(sf001).sql(f"SELECT DISTINCT seq FROM {name}").fetchall())
+    rows = sc.booking_command_stream(spark, sf001, out=fresh(spark, "late-commands"), publish=False, **options).collect()
+    assert sorted(r.seq for r in rows) == seqs("booking_commands")
+    folder = split_feed(sf001, "slot_candidates", 3, newest_first=True)
+    rows = ss.slot_admission_stream(spark, sf001, source=folder, out=fresh(spark, "late-slots"), max_files_per_trigger=1, publish=False).collect()
+    assert sorted(r.seq for r in rows) == seqs("slot_candidates")
+
+
+def test_half_written_marker_does_not_commit(spark):
+    from slotwise.plans.publish import write_text
+    from slotwise.streaming.commit_log import CommitLog
+
+    log = CommitLog(spark, fresh(spark, "markers"))
+    attempt = log.new_attempt(0)
+    write_text(spark, f"{attempt.rsplit('/', 1)[0]}/_{log.new_attempt(0).rsplit('/', 1)[1]}", "")  # left by a crash
+    assert log.committed_attempt(0) is None and log.attempts() == []
+    log.commit(0, attempt)
+    assert log.committed_attempt(0) == attempt
+
+
 def test_ingest_matches_sql(spark, sf01):
     assert_same(sc.ingest_booking_command_log(spark, sf01, out=fresh(spark, "ingest")), sf01, sc.INGEST_BOOKING_COMMAND_LOG_SQL)
 
@@ -78,7 +116,7 @@ def test_ingest_survives_restart_and_rebatching(spark, sf01):
 
 def test_booking_stream_matches_sequential_model(spark, sf01):
     want = sequential_commands(sf01)
-    got = {r.seq: (r.action, r.outcome, r.appointment_id) for r in sc.booking_command_stream(spark, sf01, out=fresh(spark, "bstream")).collect()}
+    got = decided(sc.booking_command_stream(spark, sf01, out=fresh(spark, "bstream")).collect(), sf01)
     assert got == want
     outcomes = {o for _, o, _ in got.values()}
     assert {"accepted", "cancelled", "slot_taken", "invalid_action"} <= outcomes
@@ -89,7 +127,7 @@ def test_booking_stream_independent_of_batches_and_restart(spark, sf01):
     out = fresh(spark, "bstream-split")
     sc.booking_command_stream(spark, sf01, source=folder, out=out, max_files_per_trigger=2, publish=False)
     again = sc.booking_command_stream(spark, sf01, source=folder, out=out, max_files_per_trigger=1, publish=False)
-    got = {r.seq: (r.action, r.outcome, r.appointment_id) for r in again.collect()}
+    got = decided(again.collect(), sf01)
     assert got == sequential_commands(sf01)
 
 
@@ -119,7 +157,7 @@ def test_booking_stream_with_compacted_state(spark, sf01):
     out = fresh(spark, "bstream-compact")
     sc.booking_command_stream(spark, sf01, source=folder, out=out, max_files_per_trigger=2, publish=False, compact_every=1)
     again = sc.booking_command_stream(spark, sf01, source=folder, out=out, max_files_per_trigger=1, compact_every=2)
-    got = {r.seq: (r.action, r.outcome, r.appointment_id) for r in again.collect()}
+    got = decided(again.collect(), sf01)
     assert got == sequential_commands(sf01)
 
 
