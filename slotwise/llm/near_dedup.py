@@ -14,8 +14,8 @@ for a chance of about 1 in 200,000.
 3. Every document is first compared with the smallest document of each of its
    lists, its pivot. After that, most lists lie in one component. Only pairs
    from different components are compared further, and of those only the ones
-   whose distances to the pivot allow a link. So a group of thousands of copies
-   costs about one comparison each, and no link is lost.
+   that share one of the rarest shingles of their full sets. So a group of
+   thousands of copies costs about one comparison each, and no link is lost.
 4. The sketch of a pair's union estimates its similarity and drops clear
    misses; the full shingle sets confirm the rest.
 """
@@ -37,7 +37,6 @@ from slotwise.session import ship_package
 K = 64
 SHINGLE = 5
 PERCENT = 75
-FILTER = 4  # 64-bit words of the bit filter of a sketch
 ROWS = 256  # texts hashed at a time; keeps the arrays in the processor's cache
 
 
@@ -51,15 +50,8 @@ def _sets(texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
         yield at, [np.sort(s.view(np.int64)) for s in shingle_sets(texts.slice(at, ROWS), SHINGLE)]
 
 
-def _bits(sketch: np.ndarray) -> list[int]:
-    """A small Bloom filter of a sketch with one bit per value."""
-    bits = np.zeros(FILTER * 64, dtype=np.uint8)
-    bits[sketch % (FILTER * 64)] = 1
-    return np.packbits(bits).view(np.int64).tolist()
-
-
 def sketch_documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id, n, set_key, sketch, bits``: set size, a 128-bit key of the whole set, its smallest values and their filter."""
+    """``id, n, set_key, sketch``: set size, a 128-bit key of the whole set, and its smallest values."""
     import hashlib
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,13 +64,12 @@ def sketch_documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(keys, pa.binary()),
                         _lists([s[:K] for s in sets]),
-                        pa.array([_bits(s[:K]) for s in sets], pa.list_(pa.int64())),
                     ],
-                    names=["id", "n", "set_key", "sketch", "bits"],
+                    names=["id", "n", "set_key", "sketch"],
                 )
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "id long, n long, set_key binary, sketch array<long>, bits array<long>")
+    return rows.mapInArrow(run, "id long, n long, set_key binary, sketch array<long>")
 
 
 def full_sets(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -124,12 +115,6 @@ def rare_keys(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _filters_allow(a: str, n: str, b: str) -> Column:
-    """Whether the values of sketch ``a`` that are surely not in ``b`` leave enough to share."""
-    missing = sum(F.bit_count(F.col(a)[i].bitwiseAND(F.bitwise_not(F.col(b)[i]))) for i in range(FILTER))
-    return missing <= F.least(n, F.lit(K)) - needed(F.col(n))
-
-
 def _sizes_allow(a: Column, b: Column) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT
 
@@ -159,49 +144,60 @@ def likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _across(stars: DataFrame, compared: DataFrame, nodes: DataFrame, labels: DataFrame) -> DataFrame:
-    """Candidate pairs whose documents are not yet in one component.
+def undecided(stars: DataFrame, labels: DataFrame) -> DataFrame:
+    """``node, component, outside`` for the documents of every star that is not one component yet.
 
-    Documents that share a value share the value's pivot. Around each pivot,
-    every open pair has a document outside the largest component, so only those
-    are joined with the rest. Jaccard distance is a metric: two documents
-    whose distances to the pivot differ by more than the limit are further apart than
-    the limit, and need no comparison.
+    Documents that share a value share the value's pivot. In each star, a pair
+    from two components has a document outside the largest one.
     """
-    size_gap = 1 - F.least("n", "m") / F.greatest("n", "m")
-    known = compared.select(F.col("a").alias("pivot"), F.col("b").alias("node"), (1 - F.col("both") / F.col("total")).alias("d"))
-    placed = (
-        stars.join(known, ["pivot", "node"], "left")
-        .join(labels, "node", "left")
-        .join(nodes.select("node", "bits"), "node")
-        .select(
-            "pivot",
-            "node",
-            "n",
-            "bits",
-            F.coalesce("component", "node").alias("component"),
-            F.coalesce("d", size_gap).alias("nearest"),
-            F.coalesce("d", F.lit(1.0)).alias("farthest"),
-        )
-    )
+    members = stars.select("pivot", "node").unionByName(stars.select("pivot", F.col("pivot").alias("node")).distinct())
+    members = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = (
-        placed.groupBy("pivot", "component")
+        members.groupBy("pivot", "component")
         .agg(F.count("*").alias("c"))
         .groupBy("pivot")
-        .agg(F.count("*").alias("parts"), F.max_by("component", "c").alias("main"))
-        .where("parts > 1")
+        .agg(F.count("*").alias("parts"), F.sum("c").alias("size"), F.max_by("component", "c").alias("main"))
+        .where("parts > 1 and size > 2")  # the pair in a star of two has been compared
+    )
+    return (
+        members.join(mixed.select("pivot", "main"), "pivot")
+        .groupBy("node", "component")
+        .agg(F.max(F.col("component") != F.col("main")).alias("outside"))
+    )
+
+
+def across(open_nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a, b``: pairs from different components that may still be similar, by the rarest shingles of their full sets.
+
+    Two similar sets share one of the rarest quarter of each. A document far
+    from the rest of its family has that many shingles of its own, and so meets
+    nobody here, however large the family is.
+    """
+    values = sets.join(open_nodes, "node").select(
+        "node", "component", "outside", F.size("members").alias("n"), F.explode("members").alias("value")
+    )
+    common = values.groupBy("value").agg(F.count("*").alias("df")).where("df > 1")
+    ordered = (
+        values.join(common, "value")
+        .groupBy("node", "component", "outside", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("df", "value"))).alias("shared"))
+        .withColumn("own", F.col("n") - F.size("shared"))  # the rarest of all
     )
-    placed = saved(placed.join(mixed.drop("parts"), "pivot"), "open-stars")
-    other = placed.select("pivot", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "bits", "component", "nearest", "farthest")])
-    limit = 1 - PERCENT / 100 + 1e-9
+    length = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1 - F.col("own")
+    listed = ordered.withColumn("length", length.cast("int")).where("length > 0")
+    listed = listed.select(
+        "node", "component", "outside", "n", "own", F.posexplode(F.slice("shared", 1, F.col("length"))).alias("at", "s")
+    ).select("node", "component", "outside", "n", "s.value", (F.col("n") - F.col("own") - F.col("at")).alias("left"))
+    listed = saved(listed, "rarest-shingles")
+    other = listed.select("value", *[F.col(c).alias(f"{c}_b") for c in ("node", "component", "outside", "n", "left")])
     return (
-        placed.where("component <> main")
-        .join(other, "pivot")
+        listed.where("outside")
+        .join(other, "value")
         .where(F.col("component") != F.col("component_b"))
-        .where((F.col("component_b") == F.col("main")) | (F.col("node") < F.col("node_b")))
+        .where(~F.col("outside_b") | (F.col("node") < F.col("node_b")))
         .where(_sizes_allow(F.col("n"), F.col("n_b")))
-        .where((F.col("nearest") - F.col("farthest_b") <= limit) & (F.col("nearest_b") - F.col("farthest") <= limit))
-        .where(_filters_allow("bits", "n", "bits_b") & _filters_allow("bits_b", "n_b", "bits"))
+        # What is left of both sets from the shared shingle on must hold all that similar sets share.
+        .where(F.least("left", "left_b") * (100 + PERCENT) >= (F.col("n") + F.col("n_b")) * PERCENT)
         .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
         .distinct()
     )
@@ -226,7 +222,7 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     nodes = (
         rows.where("n > 0 and id is not null")
         .groupBy("set_key")
-        .agg(F.min("id").alias("node"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("bits").alias("bits"))
+        .agg(F.min("id").alias("node"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
     )
     nodes = saved(nodes, "distinct-sets")
     keys = saved(rare_keys(nodes), "sketch-lists")
@@ -238,7 +234,7 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     compared = saved(compare(first, sets), "compared")
     links = compared.where(SIMILAR).select("a", "b")
     labels = connected_components(links)
-    rest = likely(_across(stars, compared, nodes, labels), nodes)
+    rest = likely(across(saved(undecided(stars, labels), "open-documents"), sets), nodes)
     more = saved(compare(rest, sets).where(SIMILAR).select("a", "b"), "confirmed")
     if not more.isEmpty():
         labels = connected_components(links.unionByName(more))
