@@ -20,12 +20,14 @@ from slotwise.llm.tables import read_table, saved
 BUCKETS = 1 << 16  # counters of word frequency; every word of every line is counted in one
 SIMILARITY = 0.9
 MIN_WORDS = 5
+SPACE = "[ \t\x0b\x0c\r\n]+"
+EXTRA = 3  # words kept beyond the prefix, to rule out pairs before their lines are read
 
 
 def word_hashes(line: Column) -> Column:
     """Distinct hashes of a line's words, A-Z folded; white space is ASCII."""
-    words = F.split(F.translate(F.lower(line), "\t\x0b\x0c\r", "    "), " ")
-    return F.array_remove(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))), F.xxhash64(F.lit("")))
+    words = F.transform(F.split(F.lower(line), SPACE), lambda w: F.xxhash64(w))
+    return F.array_remove(F.array_distinct(words), F.xxhash64(F.lit("")))
 
 
 def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -33,10 +35,10 @@ def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("at", "line"))
 
 
-def rarity(lines: DataFrame) -> Column:
+def rarity(texts: DataFrame) -> Column:
     """A literal array: for each bucket of words, a class from 0 (rarest) by how often its words occur."""
-    bucket = F.explode(F.transform(word_hashes(F.col("line")), lambda h: F.pmod(h, F.lit(BUCKETS)))).alias("bucket")
-    counts = lines.select(bucket).groupBy("bucket").count()
+    words = texts.select(F.explode(F.split(F.lower("text"), SPACE)).alias("word"))
+    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket")).count()
     classes = ["0"] * BUCKETS
     for r in counts.select("bucket", F.floor(F.log2("count") * 2).cast("int").alias("c")).collect():
         classes[r.bucket] = str(r.c)
@@ -48,31 +50,48 @@ def needed(n: Column, m: Column, t: float) -> Column:
     return F.ceil((n + m) * (t / (1 + t)) - 1e-9)
 
 
-def signatures(lines: DataFrame, t: float, min_words: int) -> DataFrame:
-    """``id, at, key, n, prefix``: a 128-bit key of the word set, its size, and its rarest words in order."""
-    ranks = rarity(lines)
+def signatures(docs: DataFrame, id_col: str, text_col: str, t: float) -> DataFrame:
+    """``id, at, key, n, head``: a 128-bit key of a line's word set, its size, and its rarest words in order."""
+    ranks = rarity(docs.select(F.col(text_col).alias("text")))
     code = lambda h: F.shiftleft(F.get(ranks, F.pmod(h, F.lit(BUCKETS)).cast("int")), 56) + h.bitwiseAND(F.lit((1 << 56) - 1))
-    rows = lines.select("id", "at", word_hashes(F.col("line")).alias("words")).where(F.size("words") >= min_words)
-    rows = rows.select("id", "at", F.sort_array(F.transform("words", code)).alias("words"))
+    words = F.sort_array(F.transform(word_hashes(F.col("line")), code)).alias("words")
     n = F.size("words")
-    return rows.select(
+    return lines_of(docs, id_col, text_col).select("id", "at", words).select(
         "id",
         "at",
         F.struct(F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b")).alias("key"),
         n.alias("n"),
-        F.slice("words", 1, (n - F.ceil(n * t - 1e-9) + 1).cast("int")).alias("prefix"),
+        F.slice("words", 1, prefix_length(n, t) + EXTRA).alias("head"),
     )
 
 
+def prefix_length(n: Column, t: float) -> Column:
+    """Similar sets share one of so many of their rarest words, and ``k`` of ``k - 1`` more."""
+    return (n - F.ceil(n * t - 1e-9) + 1).cast("int")
+
+
 def _may_match(a: str, b: str, t: float) -> Column:
     """Length and positional filters on two prefix rows ``(n, p)`` that share a word."""
     na, nb, pa, pb = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.p"), F.col(f"{b}.p")
     return (F.least(na, nb) >= F.greatest(na, nb) * t - 1e-9) & (1 + F.least(na - pa, nb - pb) >= needed(na, nb, t))
 
 
+def likely(pairs: DataFrame, sets: DataFrame, t: float) -> DataFrame:
+    """The distinct pairs ``(earlier, line)`` whose rarest words agree as often as those of similar lines."""
+    heads = sets.select("o", "n", "head")
+    shared = F.size(F.array_intersect("x.head", "y.head"))
+    return (
+        pairs.distinct()
+        .join(heads.alias("x"), F.col("line") == F.col("x.o"))
+        .join(heads.alias("y"), F.col("earlier") == F.col("y.o"))
+        .where(shared >= F.least(F.lit(EXTRA + 1), needed(F.col("x.n"), F.col("y.n"), t)))
+        .select("earlier", "line")
+    )
+
+
 def confirm(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, t: float) -> DataFrame:
     """The later lines (``line``) of the pairs ``(earlier, line)`` whose full word sets reach the similarity."""
-    pairs = saved(pairs.distinct(), "line-pairs")
+    pairs = saved(pairs, "line-pairs")
     places = pairs.select(F.explode(F.array("earlier", "line")).alias("o")).distinct()
     wanted = places.groupBy(F.col("o.id").alias("_i")).agg(F.collect_list("o.at").alias("_at"))
     texts = docs.select(F.col(id_col).alias("id"), F.split(text_col, "\n").alias("lines")).join(wanted, F.col("id") == F.col("_i"))
@@ -104,33 +123,34 @@ def find_repeated_lines(
     no other row. Rows that repeat an id count as one document. Other columns are
     ignored; an empty table gives an empty result.
     """
-    lines = lines_of(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
-    rows = saved(signatures(lines, similarity, min_words), "line-signatures")
+    known = docs.where(F.col(id_col).isNotNull())
+    # Short lines are dropped after the write: a filter before it would split every line twice.
+    rows = saved(signatures(known, id_col, text_col, similarity), "line-signatures").where(F.col("n") >= min_words)
     place = F.struct("id", "at")
-    sets = rows.groupBy("key").agg(F.min(place).alias("o"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    sets = rows.groupBy("key").agg(F.min(place).alias("o"), F.first("n").alias("n"), F.first("head").alias("head"), F.count("*").alias("lines"))
     sets = saved(sets, "line-classes")
 
-    listed = sets.select("o", "n", F.posexplode("prefix").alias("p", "word")).withColumn("p", F.col("p") + 1)
+    prefix = F.slice("head", 1, prefix_length(F.col("n"), similarity))
+    listed = sets.select("o", "n", F.posexplode(prefix).alias("p", "word")).withColumn("p", F.col("p") + 1)
     first = listed.groupBy("word").agg(F.min(F.struct("o", "n", "p")).alias("f"), F.count("*").alias("df")).where("df > 1")
     shared = saved(listed.join(first, "word").where("o <> f.o").select("word", "o", "n", "p", "f"), "line-lists")
-    near = confirm(
-        shared.alias("a").where(_may_match("a", "a.f", similarity)).select(F.col("f.o").alias("earlier"), F.col("o").alias("line")),
-        docs, id_col, text_col, similarity,
-    )
-    near = saved(near, "near-lines")
+    first_pairs = shared.alias("a").where(_may_match("a", "a.f", similarity)).select(F.col("f.o").alias("earlier"), F.col("o").alias("line"))
+    near = saved(confirm(likely(first_pairs, sets, similarity), docs, id_col, text_col, similarity), "near-lines")
     # What its earliest line did not settle may still match a line in between.
     open_rows = shared.join(near, F.col("o") == F.col("line"), "left_anti")
     between = open_rows.alias("a").join(shared.alias("b"), "word").where((F.col("b.o") < F.col("a.o")) & _may_match("a", "b", similarity))
-    more = confirm(
-        between.select(F.col("b.o").alias("earlier"), F.col("a.o").alias("line")), docs, id_col, text_col, similarity
-    )
+    between = between.select(F.col("b.o").alias("earlier"), F.col("a.o").alias("line"))
+    more = confirm(likely(between, sets, similarity), docs, id_col, text_col, similarity)
 
     # All lines of a set go with its first one; without it, all but the first.
-    fate = sets.join(near.unionByName(more), F.col("o") == F.col("line"), "left").select(
-        "key", "o", F.col("line").isNotNull().alias("all_go")
+    fate = (
+        sets.select("key", "o", "lines")
+        .join(near.unionByName(more), F.col("o") == F.col("line"), "left")
+        .select("key", "o", "lines", F.col("line").isNotNull().alias("all_go"))
+        .where("all_go or lines > 1")
     )
     gone = (
-        rows.join(fate, "key")
+        rows.select("key", "id", "at").join(fate, "key")
         .where(F.col("all_go") | (F.struct("id", "at") != F.col("o")))
         .groupBy(F.col("id").alias("_i"))
         .agg(F.sort_array(F.collect_set("at")).alias("_removed"))
