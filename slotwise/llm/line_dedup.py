@@ -3,9 +3,9 @@
 A line is the set of its words. Lines with equal sets are settled by one
 aggregation. For the rest, the words of each line are ordered by rarity in the
 corpus. Two sets with a Jaccard similarity of at least ``t`` share a word among
-the first ``n - ceil(t * n) + 1`` of each, so only those are joined. Set sizes
-and the places of the shared word rule out most pairs, and the full sets
-decide. The earliest line with a word is compared with all others first; what
+the first ``n - ceil(t * n) + 1`` of each, so only those are joined. Set sizes,
+the places of the shared word and a bit per word rule out most pairs, and the
+full sets decide. The earliest line with a word is compared with all others first; what
 that does not settle is compared with the lines in between. So thousands of
 variants of one line cost about one comparison each.
 """
@@ -21,7 +21,6 @@ BUCKETS = 1 << 16  # counters of word frequency; every word of every line is cou
 SIMILARITY = 0.9
 MIN_WORDS = 5
 SPACE = "[ \t\x0b\x0c\r\n]+"
-EXTRA = 3  # words kept beyond the prefix, to rule out pairs before their lines are read
 
 
 def word_hashes(line: Column) -> Column:
@@ -51,7 +50,7 @@ def needed(n: Column, m: Column, t: float) -> Column:
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str, t: float) -> DataFrame:
-    """``id, at, key, n, head``: a 128-bit key of a line's word set, its size, and its rarest words in order."""
+    """``id, at, key, n, bits, prefix``: a 128-bit key of a line's word set, its size, a bit per word, and its rarest words in order."""
     ranks = rarity(docs.select(F.col(text_col).alias("text")))
     code = lambda h: F.shiftleft(F.get(ranks, F.pmod(h, F.lit(BUCKETS)).cast("int")), 56) + h.bitwiseAND(F.lit((1 << 56) - 1))
     words = F.sort_array(F.transform(word_hashes(F.col("line")), code)).alias("words")
@@ -61,37 +60,34 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, t: float) -> DataFra
         "at",
         F.struct(F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b")).alias("key"),
         n.alias("n"),
-        F.slice("words", 1, prefix_length(n, t) + EXTRA).alias("head"),
+        F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(one_bit(w))).alias("bits"),
+        F.slice("words", 1, (n - F.ceil(n * t - 1e-9) + 1).cast("int")).alias("prefix"),
     )
 
 
-def prefix_length(n: Column, t: float) -> Column:
-    """Similar sets share one of so many of their rarest words, and ``k`` of ``k - 1`` more."""
-    return (n - F.ceil(n * t - 1e-9) + 1).cast("int")
+def one_bit(word: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
 
 
 def _may_match(a: str, b: str, t: float) -> Column:
-    """Length and positional filters on two prefix rows ``(n, p)`` that share a word."""
-    na, nb, pa, pb = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.p"), F.col(f"{b}.p")
-    return (F.least(na, nb) >= F.greatest(na, nb) * t - 1e-9) & (1 + F.least(na - pa, nb - pb) >= needed(na, nb, t))
-
+    """Length, positional and bit filters on two prefix rows ``(n, p, bits)`` that share a word.
 
-def likely(pairs: DataFrame, sets: DataFrame, t: float) -> DataFrame:
-    """The distinct pairs ``(earlier, line)`` whose rarest words agree as often as those of similar lines."""
-    heads = sets.select("o", "n", "head")
-    shared = F.size(F.array_intersect("x.head", "y.head"))
+    A bit that only one line has stands for at least one word that the other lacks.
+    """
+    na, nb, pa, pb = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.p"), F.col(f"{b}.p")
+    lacks = lambda x, y: F.bit_count(F.col(f"{x}.bits").bitwiseAND(F.bitwise_not(F.col(f"{y}.bits"))))
+    shared = needed(na, nb, t)
     return (
-        pairs.distinct()
-        .join(heads.alias("x"), F.col("line") == F.col("x.o"))
-        .join(heads.alias("y"), F.col("earlier") == F.col("y.o"))
-        .where(shared >= F.least(F.lit(EXTRA + 1), needed(F.col("x.n"), F.col("y.n"), t)))
-        .select("earlier", "line")
+        (F.least(na, nb) >= F.greatest(na, nb) * t - 1e-9)
+        & (1 + F.least(na - pa, nb - pb) >= shared)
+        & (na - lacks(a, b) >= shared)
+        & (nb - lacks(b, a) >= shared)
     )
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, t: float) -> DataFrame:
     """The later lines (``line``) of the pairs ``(earlier, line)`` whose full word sets reach the similarity."""
-    pairs = saved(pairs, "line-pairs")
+    pairs = saved(pairs.distinct(), "line-pairs")
     places = pairs.select(F.explode(F.array("earlier", "line")).alias("o")).distinct()
     wanted = places.groupBy(F.col("o.id").alias("_i")).agg(F.collect_list("o.at").alias("_at"))
     texts = docs.select(F.col(id_col).alias("id"), F.split(text_col, "\n").alias("lines")).join(wanted, F.col("id") == F.col("_i"))
@@ -127,20 +123,20 @@ def find_repeated_lines(
     # Short lines are dropped after the write: a filter before it would split every line twice.
     rows = saved(signatures(known, id_col, text_col, similarity), "line-signatures").where(F.col("n") >= min_words)
     place = F.struct("id", "at")
-    sets = rows.groupBy("key").agg(F.min(place).alias("o"), F.first("n").alias("n"), F.first("head").alias("head"), F.count("*").alias("lines"))
+    same = [F.first(c).alias(c) for c in ("n", "bits", "prefix")]
+    sets = rows.groupBy("key").agg(F.min(place).alias("o"), *same, F.count("*").alias("lines"))
     sets = saved(sets, "line-classes")
 
-    prefix = F.slice("head", 1, prefix_length(F.col("n"), similarity))
-    listed = sets.select("o", "n", F.posexplode(prefix).alias("p", "word")).withColumn("p", F.col("p") + 1)
-    first = listed.groupBy("word").agg(F.min(F.struct("o", "n", "p")).alias("f"), F.count("*").alias("df")).where("df > 1")
-    shared = saved(listed.join(first, "word").where("o <> f.o").select("word", "o", "n", "p", "f"), "line-lists")
+    listed = sets.select("o", "n", "bits", F.posexplode("prefix").alias("p", "word")).withColumn("p", F.col("p") + 1)
+    first = listed.groupBy("word").agg(F.min(F.struct("o", "n", "p", "bits")).alias("f"), F.count("*").alias("df")).where("df > 1")
+    shared = saved(listed.join(first, "word").where("o <> f.o").select("word", "o", "n", "p", "bits", "f"), "line-lists")
     first_pairs = shared.alias("a").where(_may_match("a", "a.f", similarity)).select(F.col("f.o").alias("earlier"), F.col("o").alias("line"))
-    near = saved(confirm(likely(first_pairs, sets, similarity), docs, id_col, text_col, similarity), "near-lines")
+    near = saved(confirm(first_pairs, docs, id_col, text_col, similarity), "near-lines")
     # What its earliest line did not settle may still match a line in between.
     open_rows = shared.join(near, F.col("o") == F.col("line"), "left_anti")
     between = open_rows.alias("a").join(shared.alias("b"), "word").where((F.col("b.o") < F.col("a.o")) & _may_match("a", "b", similarity))
     between = between.select(F.col("b.o").alias("earlier"), F.col("a.o").alias("line"))
-    more = confirm(likely(between, sets, similarity), docs, id_col, text_col, similarity)
+    more = confirm(between, docs, id_col, text_col, similarity)
 
     # All lines of a set go with its first one; without it, all but the first.
     fate = (
