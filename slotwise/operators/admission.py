@@ -21,14 +21,15 @@ rows partitioned and sorted by chain, streaming batch by batch.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.operators.intervals import overlap_flags
+from slotwise.operators.intervals import DAY_MICROS, overlap_flags
 from slotwise.operators.schedule import unique_candidates
 from slotwise.plans.prefix import last_before, max_before
 from slotwise.plans.publish import publish_tables
@@ -36,43 +37,28 @@ from slotwise.session import ensure_checkpoint_dir, ship_package, use_utc, work_
 from slotwise.sources.tables import Tables, load_tables, read_feed
 
 FOLD_SCHEMA = "seq long, accepted boolean"
-DAY_MICROS = 86_400_000_000
-
-
-def fold_groups(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Greedy admission within each chain; rows are sorted by (_group, seq)."""
-    groups = pdf["_group"].to_numpy()
-    starts = pdf["s"].to_numpy()
-    ends = pdf["e"].to_numpy()
-    keep = np.zeros(len(pdf), dtype=bool)
-    acc_s: list[int] = []
-    acc_e: list[int] = []
-    for i in range(len(pdf)):
-        if i == 0 or groups[i] != groups[i - 1]:
-            acc_s, acc_e = [], []
-        s, e = starts[i], ends[i]
-        if acc_s and np.any((np.asarray(acc_s) < e) & (s < np.asarray(acc_e))):
-            continue
-        keep[i] = True
-        acc_s.append(s)
-        acc_e.append(e)
-    return pd.DataFrame({"seq": pdf["seq"].to_numpy(), "accepted": keep})
 
 
 def fold_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold a partition sorted by chain; a chain cut by a batch boundary is carried over."""
-    carry = None
+    """Greedy admission within each chain; rows come sorted by (_group, seq).
+
+    Accepted slots of a chain never overlap, so in order of start their ends
+    are in order too, and only the last one that starts before a proposal's
+    end can reach into it. Between batches only the accepted slots are kept.
+    """
+    group, starts, ends = None, [], []
     for pdf in batches:
-        if carry is not None:
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if pdf.empty:
-            continue
-        tail = pdf["_group"].to_numpy() == pdf["_group"].iat[-1]
-        carry = pdf[tail]
-        if not tail.all():
-            yield fold_groups(pdf[~tail])
-    if carry is not None and len(carry):
-        yield fold_groups(carry)
+        keep = []
+        for g, s, e in zip(pdf["_group"].tolist(), pdf["s"].tolist(), pdf["e"].tolist()):
+            if g != group:
+                group, starts, ends = g, [], []
+            at = bisect_left(starts, e)
+            free = at == 0 or ends[at - 1] <= s
+            if free:
+                starts.insert(at, s)
+                ends.insert(at, e)
+            keep.append(free)
+        yield pd.DataFrame({"seq": pdf["seq"], "accepted": np.array(keep, dtype=bool)})
 
 
 def overlap_groups(contenders: DataFrame) -> DataFrame:
@@ -115,12 +101,9 @@ def decide_admissions(
     # The chain labelling and the final rows both read these checked candidates: compute them once.
     ensure_checkpoint_dir(t.slots.sparkSession)
     r = r.withColumn("_own", own).checkpoint()
-    chain = Window.partitionBy("_group")
-    grouped = (
-        overlap_groups(r.where(F.col("_own") == "contender"))
-        .withColumn("_size", F.count("*").over(chain))
-        .withColumn("_first", F.min("seq").over(chain))
-    )
+    labelled = overlap_groups(r.where(F.col("_own") == "contender")).select("seq", "start_ts", "end_ts", "_group").checkpoint()
+    sizes = labelled.groupBy("_group").agg(F.count("*").alias("_size"), F.min("seq").alias("_first"))
+    grouped = labelled.join(sizes, "_group")
     short = grouped.where(F.col("_size") <= 2).select("seq", (F.col("seq") == F.col("_first")).alias("accepted"))
     chains = (
         grouped.where(F.col("_size") > 2)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.operators.reviews import eligibility
-from slotwise.operators.schedule import overlap_audit
+from slotwise.operators.schedule import overlap_count
 from slotwise.plans.publish import publish_tables
 from slotwise.schema import REFERENCES, RULES, STATUSES, TABLE_NAMES
 from slotwise.session import use_utc, work_dir
@@ -128,14 +128,16 @@ def integrity_counts(t: Tables) -> DataFrame:
             F.lit(check).alias("check_name"), "table_name", "violations"
         )
 
-    overlaps = overlap_audit(t.slots).select(F.lit("schedule_slots").alias("table_name"))
+    overlaps = overlap_count(t.slots).where("pairs > 0").select(
+        F.lit("overlaps").alias("check_name"), F.lit("schedule_slots").alias("table_name"), F.col("pairs").alias("violations")
+    )
     bad_reviews = eligibility(t).where(~F.col("eligible")).select(F.lit("reviews").alias("table_name"))
     return _union(
         [
             counted(column_violations(t), "values"),
             counted(unique_violations(t), "unique"),
             counted(reference_violations(t), "references"),
-            counted(overlaps, "overlaps"),
+            overlaps,
             counted(bad_reviews, "review_visits"),
         ]
     )

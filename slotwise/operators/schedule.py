@@ -8,23 +8,24 @@ the slot, because an appointment's slot is unique), and it has not started.
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.render import local_text, nonempty
 from slotwise.functions.timeparams import DEFAULT_AS_OF, DEFAULT_TZ, instant
-from slotwise.operators.intervals import overlapping_pairs
+from slotwise.operators.intervals import count_overlaps, overlap_flags, overlapping_pairs, starts_within
 from slotwise.plans.publish import publish_tables, read_published
 from slotwise.schema import LIVE_STATUSES
 from slotwise.session import use_utc, work_dir
 from slotwise.sources.tables import Tables, load_tables, read_feed
 
 
-def free_slots(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Bookable slots with their master and the master's salon."""
-    masters = t.masters.where(F.col("active")).select(
+def free_slots(t: Tables, as_of=DEFAULT_AS_OF, salon_ids: Sequence[int] | None = None) -> DataFrame:
+    """Bookable slots with their master and the master's salon, of all salons or only the given ones."""
+    wanted = F.col("active") if salon_ids is None else F.col("active") & F.col("salon_id").isin(list(salon_ids))
+    masters = t.masters.where(wanted).select(
         F.col("id").alias("m_id"),
         "salon_id",
         F.col("full_name").alias("master_name"),
@@ -33,8 +34,8 @@ def free_slots(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     slots = t.slots.where(~F.col("is_booked") & (F.col("start_ts") >= instant(as_of)))
     used = t.appointments.select(F.col("slot_id").alias("id"))
     return (
-        slots.join(used, "id", "left_anti")
-        .join(masters, F.col("master_id") == F.col("m_id"))
+        slots.join(masters, F.col("master_id") == F.col("m_id"))
+        .join(used, "id", "left_anti")
         .select(
             "salon_id",
             F.col("id").alias("slot_id"),
@@ -47,10 +48,12 @@ def free_slots(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-def available_slots(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Every bookable slot of every salon."""
+def available_slots(
+    spark: SparkSession, path: str, as_of=DEFAULT_AS_OF, salon_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """Every bookable slot of every salon, or of the given salons."""
     use_utc(spark)
-    return free_slots(load_tables(spark, path), as_of)
+    return free_slots(load_tables(spark, path), as_of, salon_ids)
 
 
 AVAILABLE_SLOTS_SQL = """
@@ -61,21 +64,25 @@ WHERE NOT s.is_booked AND s.start_ts >= TIMESTAMPTZ '2024-09-01 00:00:00+00'
 """
 
 
-def earliest_free(t: Tables, as_of=DEFAULT_AS_OF, k: int = 20) -> DataFrame:
+def earliest_free(
+    t: Tables, as_of=DEFAULT_AS_OF, k: int = 20, salon_ids: Sequence[int] | None = None
+) -> DataFrame:
     """The k earliest bookable slots per salon, ranked by start then slot id.
 
     ``row_number() <= k`` lets Spark apply a per-partition group limit before
     the shuffle, so a salon with a huge schedule sends at most k rows per task.
     """
     w = Window.partitionBy("salon_id").orderBy("start_ts", "slot_id")
-    ranked = free_slots(t, as_of).withColumn("rank", F.row_number().over(w))
+    ranked = free_slots(t, as_of, salon_ids).withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k)
 
 
-def next_free_slots_per_salon(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF, k: int = 20) -> DataFrame:
-    """The k earliest bookable slots of every salon, as offered to a client choosing a time."""
+def next_free_slots_per_salon(
+    spark: SparkSession, path: str, as_of=DEFAULT_AS_OF, k: int = 20, salon_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """The k earliest bookable slots of every salon or the given ones, as offered to a client choosing a time."""
     use_utc(spark)
-    return earliest_free(load_tables(spark, path), as_of, k).select(
+    return earliest_free(load_tables(spark, path), as_of, k, salon_ids).select(
         "salon_id", "rank", "slot_id", "start_ts", "end_ts", "master_id", "master_name", "specialization"
     )
 
@@ -156,20 +163,31 @@ WHERE c.start_ts < c.end_ts AND s.start_ts < s.end_ts AND (c.id IS NULL OR c.id
 
 def overlap_audit(slots: DataFrame) -> DataFrame:
     """Unordered pairs of distinct stored slots of one master that overlap."""
-    a = slots.select(F.col("id").alias("slot_a"), "master_id", "start_ts", "end_ts")
+    a = slots.select(F.col("id").alias("a_id"), "master_id", "start_ts", "end_ts")
     b = slots.select(
-        F.col("id").alias("slot_b"), "master_id", F.col("start_ts").alias("b_start"), F.col("end_ts").alias("b_end")
+        F.col("id").alias("b_id"), "master_id", F.col("start_ts").alias("b_start"), F.col("end_ts").alias("b_end")
     )
-    pairs = overlapping_pairs(a, b, right_cols=("b_start", "b_end"))
-    return pairs.where(F.col("slot_a") < F.col("slot_b")).select(
+    pairs = starts_within(a, b, "master_id", ("start_ts", "end_ts"), ("b_start", "b_end"))
+    # Of two slots with one start, each starts within the other: keep one of the two pairs.
+    once = (F.col("a_id") != F.col("b_id")) & ((F.col("start_ts") < F.col("b_start")) | (F.col("a_id") < F.col("b_id")))
+    return pairs.where(once).select(
         "master_id",
-        "slot_a",
-        "slot_b",
-        F.greatest("start_ts", "b_start").alias("overlap_start"),
+        F.least("a_id", "b_id").alias("slot_a"),
+        F.greatest("a_id", "b_id").alias("slot_b"),
+        F.col("b_start").alias("overlap_start"),
         F.least("end_ts", "b_end").alias("overlap_end"),
     )
 
 
+def overlap_count(slots: DataFrame) -> DataFrame:
+    """One row, ``pairs``: the number of pairs that ``overlap_audit`` lists."""
+    keys = ["master_id", "id"]
+    repeated = slots.groupBy(*keys).count().where("count > 1").select(*keys)
+    same_id = count_overlaps(slots.where("id is not null").join(repeated, keys, "left_semi"), keys)
+    every = count_overlaps(slots.where("id is not null"), ["master_id"])
+    return every.unionByName(same_id.select((-F.col("pairs")).alias("pairs"))).agg(F.sum("pairs").alias("pairs"))
+
+
 def slot_overlap_audit(spark: SparkSession, path: str) -> DataFrame:
     """Every pair of stored slots of the same master whose times overlap."""
     use_utc(spark)
@@ -268,8 +286,8 @@ def publish_weekly_schedule(
     t = load_tables(spark, path)
     out = out or work_dir(spark, "publish_weekly_schedule")
     grid = slot_grid(t.masters.where(F.col("active")), start_day, 5, 600, 1020, 60, tz)
-    clashes = stored_overlaps(grid, t.slots).select("master_id", "start_ts").distinct()
-    flagged = clashes.withColumn("_clash", F.lit(True))
+    places = grid.distinct().withColumn("place", F.struct("master_id", "start_ts"))
+    flagged = overlap_flags(places, t.slots, probe_id="place").select("place.*", F.lit(True).alias("_clash"))
     base = t.slots.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     decided = (
         grid.join(flagged, ["master_id", "start_ts"], "left")

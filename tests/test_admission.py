@@ -99,3 +99,23 @@ def test_hot_master_and_chains_across_days(spark):
     finally:
         spark.conf.set(key, old)
     assert got == want
+
+
+def test_long_chain_folds_in_order():
+    """One chain of 100,000 proposals, cut into batches, against a plain set of taken minutes."""
+    import numpy as np
+    import pandas as pd
+
+    rnd = np.random.default_rng(5)
+    n = 100_000
+    s = rnd.integers(0, 400_000, n)
+    chain = pd.DataFrame({"seq": np.arange(n), "_group": 1, "s": s, "e": s + rnd.integers(1, 30, n)})
+    taken, want = np.zeros(400_100, dtype=bool), []
+    for a, b in zip(chain["s"], chain["e"]):
+        free = not taken[a:b].any()
+        want.append(free)
+        if free:
+            taken[a:b] = True
+    got = pd.concat(adm.fold_sorted(chain[i : i + 9_999] for i in range(0, n, 9_999)))
+    assert got["seq"].tolist() == list(range(n))
+    assert got["accepted"].tolist() == want

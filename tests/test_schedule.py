@@ -20,3 +20,9 @@ ORACLES = [
 @pytest.mark.parametrize("job,sql,ordered", ORACLES, ids=[j.__name__ for j, _, _ in ORACLES])
 def test_matches_sql(spark, sf01, job, sql, ordered):
     assert_same(job(spark, sf01), sf01, sql, ordered)
+
+
+def test_salon_filter_keeps_the_same_rows(spark, sf01):
+    for job in (s.available_slots, s.next_free_slots_per_salon):
+        every = {tuple(r) for r in job(spark, sf01).where("salon_id in (1, 3)").collect()}
+        assert {tuple(r) for r in job(spark, sf01, salon_ids=[1, 3]).collect()} == every != set()
