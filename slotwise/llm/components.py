@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from slotwise.llm.tables import saved
 
 
+def unsettled(edges: DataFrame) -> int:
+    """How many nodes of ``edges(hi, lo)`` keep it from being stars around their smallest nodes."""
+    ends = edges.select(F.col("hi").alias("u"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("lo").alias("u"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    nodes = ends.groupBy("u").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where("up > 1 or (up = 1 and down = 1)").count()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links(a, b)``; the component is its smallest node.
 
@@ -19,8 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = saved(
         links.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct(), "links"
     )
-    state = None
-    while True:
+    while unsettled(edges):
         both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
             edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
         )
@@ -29,10 +37,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = large.groupBy("hi").agg(F.min("lo").alias("m"))
         small = large.join(lowest, "hi").where("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
         edges = saved(small.unionByName(lowest.select("hi", F.col("m").alias("lo"))).distinct(), "links")
-        now = edges.agg(F.count("*"), F.expr("sum(cast(xxhash64(hi, lo) as decimal(38, 0)))")).first()
-        if now == state:
-            break
-        state = now
     return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(
         edges.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
     )

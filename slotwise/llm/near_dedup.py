@@ -237,7 +237,9 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rest = likely(across(saved(undecided(stars, labels), "open-documents"), sets), nodes)
     more = saved(compare(rest, sets).where(SIMILAR).select("a", "b"), "confirmed")
     if not more.isEmpty():
-        labels = connected_components(links.unionByName(more))
+        # The groups found so far stand for their links: each is a star around its smallest document.
+        found = labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        labels = connected_components(found.unionByName(more))
 
     groups = nodes.join(labels, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
     # A set that stands for no node, such as the empty one, leaves its documents alone.
