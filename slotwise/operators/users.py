@@ -287,11 +287,24 @@ FROM users u
 """
 
 
-def register_in_order(t: Tables, registrations: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Decide registrations applied in ``seq`` order to an empty user table.
-
-    A request is skipped when an earlier inserted user holds its phone, or its
-    (non-null) email. Skipped requests block nothing, so conflicts chain. The
+def _held_keys(registrations: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Flag registrations whose phone or email a stored user already has."""
+    if stored is None:
+        none = F.lit(None).cast("boolean")
+        return registrations.withColumns({"_phone_held": none, "_email_held": none})
+    for key in ("phone", "email"):
+        held = stored.select(key).distinct().withColumn(f"_{key}_held", F.lit(True))
+        registrations = registrations.join(held, key, "left")
+    return registrations
+
+
+def register_in_order(
+    t: Tables, registrations: DataFrame, max_rounds: int | None = None, stored: DataFrame | None = None
+) -> DataFrame:
+    """Decide registrations applied in ``seq`` order to the users in ``stored``, or to an empty table.
+
+    A request is skipped when a stored or earlier inserted user holds its phone
+    or its email; a null is held by nobody. Skipped requests block nothing, so conflicts chain. The
     rounds below settle the chains without a sequential scan: a pending
     request that comes first on its phone and on its email among the pending
     ones must be inserted; pending requests that share a key with a newly
@@ -301,12 +314,12 @@ def register_in_order(t: Tables, registrations: DataFrame, max_rounds: int | Non
     a ``max_rounds`` that is reached raises instead of deciding the rest.
     """
     roles = _roles(t).select(F.col("id").alias("role_id"))
-    known = registrations.join(roles, "role_id", "left_semi")
+    known = _held_keys(registrations.join(roles, "role_id", "left_semi"), stored)
     unknown = registrations.join(roles, "role_id", "left_anti").select(
         "seq", F.lit("skipped").alias("outcome"), F.lit("unknown_role").alias("reason")
     )
     ensure_checkpoint_dir(registrations.sparkSession)
-    pending = known.select("seq", "phone", "email").checkpoint()
+    pending = known.where("_phone_held is null and _email_held is null").select("seq", "phone", "email").checkpoint()
     inserted_parts = []
     rounds = 0
     while pending.limit(1).count() > 0:
@@ -316,9 +329,9 @@ def register_in_order(t: Tables, registrations: DataFrame, max_rounds: int | Non
         first_phone = pending.groupBy("phone").agg(F.min("seq").alias("_fp"))
         first_email = pending.where(F.col("email").isNotNull()).groupBy("email").agg(F.min("seq").alias("_fe"))
         winners = (
-            pending.join(first_phone, "phone")
+            pending.join(first_phone, "phone", "left")
             .join(first_email, "email", "left")
-            .where((F.col("seq") == F.col("_fp")) & (F.col("email").isNull() | (F.col("seq") == F.col("_fe"))))
+            .where((F.col("phone").isNull() | (F.col("seq") == F.col("_fp"))) & (F.col("email").isNull() | (F.col("seq") == F.col("_fe"))))
             .select("seq", "phone", "email")
             .checkpoint()
         )
@@ -338,7 +351,7 @@ def register_in_order(t: Tables, registrations: DataFrame, max_rounds: int | Non
     )
     reason = (
         F.when(F.col("_ins"), F.lit(None).cast("string"))
-        .when(F.col("_ip") < F.col("seq"), F.lit("phone_taken"))
+        .when(F.col("_phone_held") | (F.col("_ip") < F.col("seq")), F.lit("phone_taken"))
         .otherwise(F.lit("email_taken"))
     )
     outcome = F.when(F.col("_ins"), F.lit("inserted")).otherwise(F.lit("skipped"))

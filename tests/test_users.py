@@ -102,6 +102,19 @@ def test_registration_chain(spark):
     }
 
 
+def test_registration_into_a_filled_table(spark):
+    # made-up registrations; a stored user holds phone 1 and email a
+    schema = "seq long, phone string, email string, role_id int"
+    users = spark.createDataFrame(
+        [(1, "1", "b", 1), (2, "2", "a", 1), (3, "2", "b", 1), (4, "2", "a", 1), (5, None, None, 1), (6, None, None, 1)], schema
+    )
+    stored = spark.createDataFrame([(0, "1", "a", 1), (0, None, None, 1)], schema)
+    roles = spark.createDataFrame([(1, "client", "Клиент")], "id int, code string, name string")
+    t = Tables(spark, frames={"user_roles": roles})
+    got = {r.seq: r.reason or r.outcome for r in u.register_in_order(t, users, stored=stored).collect()}
+    assert got == {1: "phone_taken", 2: "email_taken", 3: "inserted", 4: "phone_taken", 5: "inserted", 6: "inserted"}
+
+
 def test_long_chain_of_shared_keys_is_one_group(spark):
     # Made-up accounts: user i shares a phone with i + 1 when i is even and an email when i is odd,
     # so the 300 users form one chain far longer than any fixed number of propagation rounds.
