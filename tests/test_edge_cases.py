@@ -162,38 +162,36 @@ def booking_world(spark):
 
 def test_book_cancel_book_gives_history(spark):
     t = booking_world(spark)
-    base = 13
     cmds = frame(
         spark,
         "booking_commands",
         [
             (1, "book", at(1, 9), at(1, 9), 1, 1, 1, 1, 1, None),
-            (2, "cancel", at(1, 9), at(1, 9), 1, 1, 1, 1, 1, base + 1),
+            (2, "cancel", at(1, 9), at(1, 9), 1, 1, 1, 1, 1, -1),
             (3, "book", at(1, 9), at(1, 9), 2, 1, 1, 1, 1, None),
-            (4, "cancel", at(1, 9), at(1, 9), 1, 1, 1, 1, 1, base + 1),
+            (4, "cancel", at(1, 9), at(1, 9), 1, 1, 1, 1, 1, -1),
         ],
     )
-    got = {r.seq: r.outcome for r in sc.decide_commands(t, cmds, base).collect()}
+    got = {r.seq: r.outcome for r in sc.decide_commands(t, cmds).collect()}
     assert got == {1: "accepted", 2: "cancelled", 3: "slot_has_history", 4: "not_cancellable"}
 
 
 def test_book_and_cancel_carry_across_batches(spark):
     t = booking_world(spark)
-    base = 13
     first = frame(spark, "booking_commands", [(1, "book", at(1, 9), at(1, 9), 1, 1, 1, 1, 1, None)])
     second = frame(
         spark,
         "booking_commands",
         [
             (2, "book", at(1, 9), at(1, 9), 2, 1, 1, 1, 1, None),
-            (3, "cancel", at(1, 9), at(1, 9), 1, 1, 1, 1, 1, base + 1),
+            (3, "cancel", at(1, 9), at(1, 9), 1, 1, 1, 1, 1, -1),
             (4, "book", at(1, 9), at(1, 9), 2, 1, 1, 1, 1, None),
         ],
     )
-    d1 = sc.decide_commands(t, first, base)
+    d1 = sc.decide_commands(t, first)
     slot_state = sc.slot_deltas(d1)
     appt_state = sc.appointment_deltas(d1)
-    got = {r.seq: r.outcome for r in sc.decide_commands(t, second, base, slot_state, appt_state).collect()}
+    got = {r.seq: r.outcome for r in sc.decide_commands(t, second, slot_state, appt_state).collect()}
     assert got == {2: "slot_taken", 3: "cancelled", 4: "slot_has_history"}
 
 
