@@ -30,8 +30,8 @@ PATTERNS = {
     "access": r"AKIA[A-Z0-9]{16,}+",
     "hex": r"[0-9a-f]{24,}+",
 }
-# Only a run that starts after another character is tried, so long runs stay linear.
-RUN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}+=*+"
+# Only a run that starts after another character is tried, so long runs stay linear. That may be the "=" of NAME=key.
+RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+=*+"
 VALUE = r"[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)$"
 
 ALPHABETS = {
