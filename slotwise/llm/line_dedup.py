@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from slotwise.llm.tables import read_table, saved
 
 BUCKETS = 1 << 16  # counters of word frequency; every word of every line is counted in one
-SIMILARITY = 0.9
-MIN_WORDS = 5
+SIMILARITY = 0.75
 SPACE = "[ \t\x0b\x0c\r\n]+"
 
 
@@ -108,20 +107,20 @@ def confirm(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, t: fl
 
 
 def find_repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY, min_words: int = MIN_WORDS
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
     """``doc_id, n_lines, removed``: the numbers (from 0) of the lines that go, in order.
 
     A line goes when an earlier line, by document id and then place, has a word
     set with a Jaccard similarity of at least ``similarity``, whether or not that
-    line goes itself. Lines with fewer than ``min_words`` different words stay.
+    line goes itself. That holds for lines of any length; only lines without words stay.
     A null text has no lines. A row without an id keeps its lines, which count for
     no other row. Rows that repeat an id count as one document. Other columns are
     ignored; an empty table gives an empty result.
     """
     known = docs.where(F.col(id_col).isNotNull())
-    # Short lines are dropped after the write: a filter before it would split every line twice.
-    rows = saved(signatures(known, id_col, text_col, similarity), "line-signatures").where(F.col("n") >= min_words)
+    # Blank lines are dropped after the write: a filter before it would split every line twice.
+    rows = saved(signatures(known, id_col, text_col, similarity), "line-signatures").where(F.col("n") > 0)
     place = F.struct("id", "at")
     same = [F.first(c).alias(c) for c in ("n", "bits", "prefix")]
     sets = rows.groupBy("key").agg(F.min(place).alias("o"), *same, F.count("*").alias("lines"))

@@ -11,9 +11,9 @@ def plain(texts):
         out[i] = []
         for at, line in enumerate(texts[i].split("\n") if texts[i] is not None else []):
             s = set(line.lower().split())
-            if len(s) < 5:
+            if not s:
                 continue
-            if any(10 * len(s & o) >= 9 * len(s | o) for o in seen):
+            if any(4 * len(s & o) >= 3 * len(s | o) for o in seen):
                 out[i].append(at)
             seen.append(s)
     return out
@@ -44,3 +44,13 @@ def test_lines_equal_all_pairs(spark):
     for i, t in texts.items():
         assert left[i] == (None if t is None else "\n".join(x for at, x in enumerate(t.split("\n")) if at not in want[i]))
     assert find_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_short_lines_and_lines_with_one_changed_word(spark):
+    texts = {
+        1: "Thank you\n\nRead more\nopen daily from nine to six except on Sundays",
+        2: "thank you\n\nRead less\nopen daily from nine to five except on Sundays",
+        3: "Sauna\nRead more\nSauna",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.removed for r in find_repeated_lines(docs).collect()} == {1: [], 2: [0, 3], 3: [1, 2]}
