@@ -1,14 +1,15 @@
 """Find and remove personal data, and the terms that give it away.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
-Removing those alone may not protect anybody: a rare name or code next to
-them can tell who is meant. How much a term tells about a protected value is
+Removing those alone may not protect anybody: a rare name or code in the same
+text can tell who is meant. How much a term tells about a protected value is
 measured over the corpus as pointwise mutual information,
 
     pmi = log2(n * n_both / (n_value * n_term)),
 
-where the counts are documents. A value carries log2(n / n_value) bits in
-all. A term that reveals at least a set share of those bits is disclosed. When
+where the counts are whole documents. A value carries log2(n / n_value) bits in
+all. A term that reveals at least a set share of those bits is disclosed, and
+every place where it stands in a text with that value is marked. When
 a text is sanitised, terms that reveal everything are removed, and the others
 are replaced by the general word for their kind.
 """
@@ -33,7 +34,6 @@ PATTERNS = {
 }
 TERM = r"[\p{L}\p{N}_]{4,}+"
 EVERYTHING = 0.999  # share of the bits from which a term counts as telling all
-NEAR = 60  # code points on each side of a protected value in which terms are judged
 
 
 def _digits(value: Column) -> Column:
@@ -58,7 +58,7 @@ def _valid(kind: str) -> Callable[[Column], Column]:
 
 
 def find_protected(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``_id, _text_key`` and one array of (start, end, value) per kind, and the text around each value."""
+    """``_id, _text_key`` and one array of (start, end, value) per kind; ``_values`` and ``_text`` of texts that hold any."""
     rows = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     # Most texts lack an @, a + or a digit; they skip the pattern.
     hint = {"email": "@", "phone": "+"}
@@ -81,78 +81,71 @@ def find_protected(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         "_id", "_text", *[F.filter(f"_p_{kind}", _valid(kind)).alias(kind) for kind in PATTERNS]
     )
 
-    def surroundings(s: Column) -> Column:
-        left = F.greatest(s["start"] - NEAR, F.lit(0))
-        return F.struct(
-            F.xxhash64(F.lower(s["value"])).alias("entity"),
-            F.array(
-                F.struct(left.alias("at"), F.substr("_text", left + 1, s["start"] - left).alias("side")),
-                F.struct(s["end"].alias("at"), F.substr("_text", s["end"] + 1, F.lit(NEAR)).alias("side")),
-            ).alias("sides"),
-        )
-
+    entities = F.array_distinct(F.transform(F.concat(*PATTERNS), lambda s: F.xxhash64(F.lower(s["value"]))))
     return valid.select(
         "_id",
         F.xxhash64("_text").alias("_text_key"),
         *PATTERNS,
-        F.transform(F.concat(*PATTERNS), surroundings).alias("_near"),
+        entities.alias("_values"),
+        F.when(F.size(F.concat(*PATTERNS)) > 0, F.col("_text")).alias("_text"),
     )
 
 
-def terms_nearby(found: DataFrame) -> DataFrame:
-    """One row per term occurrence near a protected value, with its place in the text."""
-    sides = found.select("_id", "_text_key", F.explode("_near").alias("n")).select(
-        "_id",
-        "_text_key",
-        F.col("n.entity").alias("_entity"),
-        F.explode("n.sides").alias("s"),
-    )
-    sides = sides.select("_id", "_text_key", "_entity", F.col("s.at").alias("_at"), F.col("s.side").alias("_side"))
-    sides = sides.withColumn("_m", S.all_matches(F.col("_side"), TERM))
-    return sides.withColumn("_t", F.explode(S.place(F.col("_side"), F.col("_m"), TERM))).select(
-        "_id",
-        "_text_key",
-        "_entity",
-        F.lower("_t.value").alias("_term"),
-        (F.col("_at") + F.col("_t.start")).alias("_start"),
-        (F.col("_at") + F.col("_t.end")).alias("_end"),
+def terms_of(text: Column) -> Column:
+    """The distinct terms of a text, in lower case."""
+    return F.array_distinct(F.transform(S.all_matches(text, TERM), lambda t: F.lower(t)))
+
+
+def meetings(found: DataFrame, min_documents: int) -> DataFrame:
+    """One row per text, protected value and term in it, with the rows and documents that have the text.
+
+    A value in fewer than ``min_documents`` documents cannot meet a term in as
+    many, so its texts are not split into terms.
+    """
+    held = found.where(F.size("_values") > 0)
+    texts = (
+        held.groupBy("_id", "_text_key")
+        .agg(F.count("*").alias("_rows"), F.first("_values").alias("_values"))
+        .groupBy("_text_key")
+        .agg(F.sum("_rows").alias("_rows"), F.count("*").alias("_documents"), F.first("_values").alias("_values"))
+    )
+    each = saved(texts.select("_text_key", "_rows", "_documents", F.explode("_values").alias("_entity")), "value-texts")
+    values = (
+        each.groupBy("_entity")
+        .agg(F.sum("_rows").alias("_n_value"), F.sum("_documents").alias("_held"))
+        .where(F.col("_held") >= min_documents)
+        .drop("_held")
     )
+    each = each.join(saved(values, "shared-values"), "_entity")
+    terms = held.select("_text_key", "_text").dropDuplicates(["_text_key"])
+    terms = terms.join(each.select("_text_key").distinct(), "_text_key", "left_semi").select("_text_key", terms_of(F.col("_text")).alias("_t"))
+    return each.join(terms, "_text_key").select(*each.columns, F.explode("_t").alias("_term"))
 
 
 def disclosing_terms(
-    docs: DataFrame, found: DataFrame, nearby: DataFrame, text_col: str, threshold: float, min_documents: int
+    docs: DataFrame, found: DataFrame, met: DataFrame, text_col: str, threshold: float, min_documents: int
 ) -> DataFrame:
     """``_entity, _term, _share``: terms that reveal at least ``threshold`` of an entity's bits.
 
     A pair must meet in ``min_documents`` documents; one meeting is no evidence.
     """
     pairs = (
-        nearby.select("_id", "_text_key", "_entity", "_term")
-        .distinct()
-        .groupBy("_entity", "_term")
-        .agg(F.count("*").alias("_both"))
-        .where(F.col("_both") >= min_documents)
-    )
-    values = (
-        found.select("_id", "_text_key", F.explode(F.array_distinct("_near.entity")).alias("_entity"))
-        .groupBy("_entity")
-        .agg(F.count("*").alias("_n_value"))
+        met.groupBy("_entity", "_term")
+        .agg(F.sum("_rows").alias("_both"), F.sum("_documents").alias("_documents"), F.max("_n_value").alias("_n_value"))
+        .where(F.col("_documents") >= min_documents)
     )
     wanted = pairs.select("_term").distinct()
     # Every term of every document is counted; the counts are summed on the map side first.
     frequency = (
-        docs.select(F.explode(F.array_distinct(S.all_matches(F.lower(text_col), TERM))).alias("_term"))
+        docs.select(F.explode(terms_of(F.col(text_col))).alias("_term"))
         .groupBy("_term")
         .agg(F.count("*").alias("_n_term"))
         .join(wanted, "_term", "left_semi")
     )
     size = found.agg(F.count("*").alias("_n"))
-    share = F.log2(F.col("_n") * F.col("_both") / (F.col("_n_value") * F.greatest("_n_term", "_both"))) / F.log2(
-        F.col("_n") / F.col("_n_value")
-    )
+    share = F.log2(F.col("_n") * F.col("_both") / (F.col("_n_value") * F.col("_n_term"))) / F.log2(F.col("_n") / F.col("_n_value"))
     return (
-        pairs.join(values, "_entity")
-        .join(frequency, "_term")
+        pairs.join(frequency, "_term")
         .crossJoin(F.broadcast(size))  # one row
         .where(F.col("_n") > F.col("_n_value"))
         .select("_entity", "_term", share.alias("_share"))
@@ -160,6 +153,23 @@ def disclosing_terms(
     )
 
 
+def places(found: DataFrame, met: DataFrame, disclosed: DataFrame) -> DataFrame:
+    """``_k, _terms``: for each text, every place of the terms that disclose one of its values."""
+    told = met.join(disclosed, ["_entity", "_term"]).groupBy("_text_key", "_term").agg(F.max("_share").alias("_share"))
+    told = saved(told, "told-terms")
+    texts = found.where(F.col("_text").isNotNull()).select("_text_key", "_text").dropDuplicates(["_text_key"])
+    texts = texts.join(told.select("_text_key").distinct(), "_text_key", "left_semi")
+    spots = texts.withColumn("_m", S.all_matches(F.col("_text"), TERM)).select(
+        "_text_key", F.explode(S.place(F.col("_text"), F.col("_m"), TERM)).alias("_t")
+    )
+    return (
+        spots.select("_text_key", F.lower("_t.value").alias("_term"), F.col("_t.start").alias("start"), F.col("_t.end").alias("end"))
+        .join(told, ["_text_key", "_term"])
+        .groupBy(F.col("_text_key").alias("_k"))
+        .agg(F.collect_list(F.struct("start", "end", "_share")).alias("_terms"))
+    )
+
+
 def find_personal_data(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -173,21 +183,19 @@ def find_personal_data(
     base_sha256, spans`` and the typed array ``found`` of (start, rank, kind,
     end). Positions are code points from 0; the end is exclusive. Kind ``term``
     marks a disclosed term that may be generalised, ``reveals`` one that
-    occurs only with its value. A null text counts as empty, a repeated row is
+    occurs only with its value; both are marked wherever they stand in a text
+    with the value. A null text counts as empty, a repeated row is
     reported each time, and an empty table gives an empty result. Other columns
     are ignored.
     """
     found = saved(find_protected(docs, id_col, text_col), "protected-values")
-    nearby = terms_nearby(found)
-    disclosed = disclosing_terms(docs, found, nearby, text_col, threshold, min_documents)
-    terms = (
-        nearby.join(disclosed, ["_entity", "_term"])
-        .groupBy(F.col("_id").alias("_i"), F.col("_text_key").alias("_k"), "_start", "_end")
-        .agg(F.max("_share").alias("_share"))
-        .groupBy("_i", "_k")
-        .agg(F.collect_list(F.struct(F.col("_start").alias("start"), F.col("_end").alias("end"), "_share")).alias("_terms"))
-    )
-    rows = found.join(terms, F.col("_id").eqNullSafe(F.col("_i")) & (F.col("_text_key") == F.col("_k")), "left")
+    met = meetings(found, min_documents)
+    disclosed = saved(disclosing_terms(docs, found, met, text_col, threshold, min_documents), "disclosing-terms")
+    terms = saved(places(found, met, disclosed), "term-places")
+    rows = found.drop("_text").join(terms, F.col("_text_key") == F.col("_k"), "left")
+    # A term inside a value goes with the value.
+    inside = lambda t: F.exists(F.concat(*PATTERNS), lambda v: (v["start"] <= t["start"]) & (t["end"] <= v["end"]))
+    rows = rows.withColumn("_terms", F.filter("_terms", lambda t: ~inside(t)))
     known = [(kind, F.col(kind)) for kind in PATTERNS]
 
     def told(all_of_it: bool) -> Column:
