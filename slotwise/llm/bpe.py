@@ -85,6 +85,24 @@ def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "token_
     return docs.withColumn(ids_col, to_ids(F.col(text_col))).drop(*({text_col} - {ids_col}))
 
 
+def decode_texts(docs: DataFrame, ids_col: str = "token_ids", bytes_col: str = "bytes", ranks_path: str | None = None) -> DataFrame:
+    """``docs`` with the bytes that its token ids stand for; null ids give null.
+
+    They are raw bytes because ids cut at any place may end inside a character.
+    An existing column named ``bytes_col`` is replaced.
+    """
+    ship_package(docs.sparkSession)
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+
+    @F.pandas_udf("binary")
+    def to_bytes(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        enc = encoding(ranks.value)
+        for batch in ids:
+            yield batch.map(lambda row: None if row is None else enc.decode_bytes(list(row)))
+
+    return docs.withColumn(bytes_col, to_bytes(F.col(ids_col)))
+
+
 def token_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks_path: str | None = None) -> DataFrame:
     """Encode every text and decode it again, and return digests of both.
 

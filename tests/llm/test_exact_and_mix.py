@@ -80,6 +80,27 @@ def test_mix_reaches_capped_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_token_ids_decode_to_bytes(spark):
+    texts = [None, "", "It's  a test\n\n 12 é \U0001f600", " x" * 90_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in bpe.decode_texts(bpe.encode_texts(docs)).collect():
+        assert bytes(r.bytes) == (texts[r.doc_id] or "").encode()
+    split = spark.createDataFrame([(bpe.encoding(bpe.read_ranks(None)).encode_ordinary("\U0001f9ff")[:1],), (None,)], "token_ids array<int>")
+    first, none = [r.bytes for r in bpe.decode_texts(split).collect()]
+    assert "\U0001f9ff".encode().startswith(bytes(first)) and none is None
+    coded = corpus_pipeline.encode(spark, docs, "")
+    assert coded.columns == ["doc_id", "token_ids"]
+    assert sorted(coded.collect()) == sorted(bpe.encode_texts(docs).collect())
+
+
+def test_encoding_ends_when_ids_do_not_decode_to_their_text(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    other = lambda d: bpe.encode_texts(d.withColumn("text", F.lit("other text")))
+    monkeypatch.setattr(corpus_pipeline, "encode_texts", other)
+    with pytest.raises(Exception, match="do not decode"):
+        corpus_pipeline.encode(spark, docs, "").collect()
+
+
 def test_tokens_round_trip(spark):
     texts = [None, "", " ", "It's  a test\n\n 12 é \U0001f600", "<|endoftext|>", "ab" * 9000, " x" * 9000 + "  " * 99 + "y  z   q"]
     docs = spark.createDataFrame(list(enumerate(texts)) + [(None, "a")], "doc_id long, text string")
