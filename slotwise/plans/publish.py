@@ -9,7 +9,9 @@ switch to the new folder after publication.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,3 +63,22 @@ def read_published(spark: SparkSession, out: str, name: str) -> DataFrame:
     if not is_published(spark, base):
         raise FileNotFoundError(f"{base} has not been published")
     return spark.read.parquet(f"{base}/{name}.parquet")
+
+
+def new_snapshot(out: str) -> str:
+    """A new folder name under ``out`` for one published state; later ones sort last."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    return f"{out.rstrip('/')}/snapshot-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_snapshot(spark: SparkSession, out: str) -> str | None:
+    """The newest complete snapshot folder under ``out``, or None."""
+    base = out.rstrip("/")
+    if not exists(spark, base):
+        return None
+    fs, folder = filesystem(spark, base)
+    names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
+    for name in sorted((n for n in names if n.startswith("snapshot-")), reverse=True):
+        if is_published(spark, f"{base}/{name}"):
+            return f"{base}/{name}"
+    return None

@@ -35,8 +35,8 @@ def register_views(spark: SparkSession, path: str) -> None:
 def run_bound(spark: SparkSession, path: str, sql: str, args: Sequence = ()) -> DataFrame:
     """Bind ``args`` to the ``?`` markers of a read query over the tables under ``path``."""
     register_views(spark, path)
-    # Only a query can stand in a FROM clause, so a write statement does not parse there.
-    return spark.sql(f"SELECT * FROM (\n{sql}\n)", args=list(args))
+    # Only a query can stand in a FROM clause, so a write statement does not parse there. Nor does a final semicolon.
+    return spark.sql(f"SELECT * FROM (\n{sql.rstrip('; \t\r\n')}\n)", args=list(args))
 
 
 def run_bound_query(spark: SparkSession, path: str, sql: str = CITY_PRICE_QUERY, args: Sequence = CITY_PRICE_ARGS) -> DataFrame:

@@ -1,14 +1,13 @@
 """Admit proposed slots as a stream: each micro-batch is decided as a batch, in seq order.
 
 A micro-batch of distinct candidates runs the batch admission job against the
-stored schedule plus the slots that earlier committed batches admitted.
-Overlapping a stored slot gives ``overlaps_existing``, overlapping a slot
-admitted earlier gives ``overlaps_accepted``, and candidates within the batch
-are folded in ``seq`` order as in the batch job. No per-master state lives in
-the stream: the admitted slots of each batch are committed next to its
-decisions (``CommitLog``), and the next batch reads them with the same
-(master, hour bucket) interval join it uses for stored slots. A busy master
-is therefore spread over many tasks, and a restart repeats no decision.
+stored schedule plus the slots that earlier batches admitted. Overlapping a
+stored slot gives ``overlaps_existing``, overlapping a slot admitted earlier
+gives ``overlaps_accepted``, and candidates within the batch are settled as in
+the batch job. No per-master state lives in the stream: the next batch reads the
+admitted slots of earlier ones (``slotwise.streaming.decisions``) with the same
+interval join that it uses for stored slots, so a busy master is spread over
+many tasks.
 """
 
 from __future__ import annotations
@@ -17,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.operators.admission import decide_admissions
-from slotwise.plans.publish import publish_tables
+from slotwise.plans.publish import new_snapshot, publish_tables
 from slotwise.session import use_utc, work_dir
 from slotwise.sources.tables import load_tables
-from slotwise.streaming.commit_log import COMPACT_EVERY, CommitLog
-from slotwise.streaming.sources import feed_glob, read_feed_stream, run_to_end
+from slotwise.streaming.decisions import run_decisions
+from slotwise.streaming.sources import feed_glob, read_feed_stream
+
+DECISION_SCHEMA = "seq long, master_id long, start_ts timestamp, end_ts timestamp, outcome string, slot_id long"
 
 
 def admitted_slots(decisions: DataFrame) -> DataFrame:
@@ -37,44 +38,25 @@ def slot_admission_stream(
     source: str | None = None,
     out: str | None = None,
     max_files_per_trigger: int | None = None,
-    publish: bool = True,
-    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
-    """Admit proposed slots as they arrive; publish the schedule with the admitted slots appended."""
+    """Admit proposed slots as they arrive and return all decisions.
+
+    Running again with the same ``out`` decides only what arrived since. Every run
+    publishes the schedule with all admitted slots appended as a new snapshot under
+    ``<out>/tables``.
+    """
     use_utc(spark)
     t = load_tables(spark, path)
     out = (out or work_dir(spark, "slot_admission_stream")).rstrip("/")
     source = source or feed_glob(path, "slot_candidates")
     base_id = int(t.slots.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
-    log = CommitLog(spark, out)
 
-    def decide_batch(batch: DataFrame, batch_id: int) -> None:
-        if log.committed_attempt(batch_id):
-            return
-        attempt = log.new_attempt(batch_id)
-        batch.write.parquet(f"{attempt}/candidates")
-        candidates = spark.read.parquet(f"{attempt}/candidates")
-        earlier = log.read("admitted", batch_id)
-        decide_admissions(t, candidates, earlier, base_id).write.parquet(f"{attempt}/decisions")
-        admitted_slots(spark.read.parquet(f"{attempt}/decisions")).write.parquet(f"{attempt}/admitted")
-        log.commit(batch_id, attempt)
-        if (batch_id + 1) % compact_every == 0:
-            for part in ("decisions", "admitted"):
-                log.compact(part, batch_id)
+    def decide(candidates: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        return decide_admissions(t, candidates, None if earlier is None else admitted_slots(earlier), base_id)
 
     stream = read_feed_stream(spark, source, "slot_candidates", max_files_per_trigger)
     distinct = stream.dropDuplicates(["seq"])  # no watermark, which would drop new rows that arrive late
-    query = (
-        distinct.writeStream.foreachBatch(decide_batch)
-        .option("checkpointLocation", f"{out}/_checkpoints/decisions")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
-    result = log.read("decisions")
-    if result is None:
-        return spark.createDataFrame([], "seq long, outcome string, slot_id long")
-    if publish:
-        added = log.read("admitted").drop("batch_id")
-        publish_tables(spark, {"schedule_slots": t.slots.unionByName(added)}, f"{out}/tables")
-    return result.select("seq", "outcome", "slot_id")
+    decisions = run_decisions(distinct, decide, out, DECISION_SCHEMA)
+    slots = t.slots.unionByName(admitted_slots(decisions))
+    publish_tables(spark, {"schedule_slots": slots}, new_snapshot(f"{out}/tables"))
+    return decisions.select("seq", "outcome", "slot_id")

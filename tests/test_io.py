@@ -1,8 +1,11 @@
 import uuid
 
+import pytest
+from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from slotwise.plans import clustered
+from slotwise.plans.publish import latest_snapshot
 from slotwise.schema import TABLE_NAMES
 from slotwise.sources import bound_query, jdbc
 from slotwise.sources.tables import load_tables
@@ -14,11 +17,16 @@ def test_bound_query_matches_sql(spark, sf01):
 
 
 def test_bound_query_rejects_writes(spark, sf01):
-    try:
-        bound_query.run_bound(spark, sf01, "DROP VIEW salons")
-    except ValueError:
-        return
-    raise AssertionError("a write statement was accepted")
+    for sql in ("DROP VIEW salons", "INSERT INTO salons SELECT * FROM salons;"):
+        with pytest.raises(ParseException):
+            bound_query.run_bound(spark, sf01, sql)
+
+
+def test_bound_query_may_end_in_a_semicolon(spark, sf01):
+    count = lambda sql: bound_query.run_bound(spark, sf01, sql, [0]).first()[0]
+    plain = "SELECT count(*) FROM salons WHERE id > ?"
+    assert count(plain + " ;\n; ") == count(plain) > 0
+    assert count("SELECT count(*) FROM salons WHERE id > ? AND name <> ';'") == count(plain)
 
 
 def test_clustered_write_keeps_rows_and_orders_slots(spark, sf01):
@@ -44,7 +52,7 @@ def test_snapshot_round_trip_through_derby(spark, sf001):
         t[name].write.format("jdbc").option("url", url).option("dbtable", f"shop.{name}").option("driver", driver).save()
     out = spark.conf.get("spark.checkpoint.dir") + f"/snapshots-{uuid.uuid4().hex}"
     counts = {r.table_name: r.rows for r in jdbc.import_snapshot(spark, url, "shop", {"driver": driver}, out, 3).collect()}
-    folder = jdbc.latest_snapshot(spark, out)
+    folder = latest_snapshot(spark, out)
     assert folder is not None
     for name in TABLE_NAMES:
         copied = spark.read.parquet(f"{folder}/{name}.parquet")

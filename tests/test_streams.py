@@ -1,7 +1,13 @@
 import os
+import shutil
+import tempfile
 import uuid
 
+from pyspark.sql import functions as F
+
+from slotwise.plans.publish import latest_snapshot, read_published
 from slotwise.streaming import commands as sc
+from slotwise.streaming.decisions import run_decisions
 from tests.oracle import assert_same, duck
 from tests.streams_support import split_feed
 
@@ -82,25 +88,13 @@ def test_no_row_is_lost_when_the_newest_file_comes_first(spark, sf001):
     windows = sc.booking_demand_windows_stream(spark, sf001, out=fresh(spark, "late-windows"), **options)
     assert_same(windows, sf001, sc.BOOKING_DEMAND_WINDOWS_STREAM_SQL)
     seqs = lambda name: sorted(r[0] for r in duck(sf001).sql(f"SELECT DISTINCT seq FROM {name}").fetchall())
-    rows = sc.booking_command_stream(spark, sf001, out=fresh(spark, "late-commands"), publish=False, **options).collect()
+    rows = sc.booking_command_stream(spark, sf001, out=fresh(spark, "late-commands"), **options).collect()
     assert sorted(r.seq for r in rows) == seqs("booking_commands")
     folder = split_feed(sf001, "slot_candidates", 3, newest_first=True)
-    rows = ss.slot_admission_stream(spark, sf001, source=folder, out=fresh(spark, "late-slots"), max_files_per_trigger=1, publish=False).collect()
+    rows = ss.slot_admission_stream(spark, sf001, source=folder, out=fresh(spark, "late-slots"), max_files_per_trigger=1).collect()
     assert sorted(r.seq for r in rows) == seqs("slot_candidates")
 
 
-def test_half_written_marker_does_not_commit(spark):
-    from slotwise.plans.publish import write_text
-    from slotwise.streaming.commit_log import CommitLog
-
-    log = CommitLog(spark, fresh(spark, "markers"))
-    attempt = log.new_attempt(0)
-    write_text(spark, f"{attempt.rsplit('/', 1)[0]}/_{log.new_attempt(0).rsplit('/', 1)[1]}", "")  # left by a crash
-    assert log.committed_attempt(0) is None and log.attempts() == []
-    log.commit(0, attempt)
-    assert log.committed_attempt(0) == attempt
-
-
 def test_ingest_matches_sql(spark, sf01):
     assert_same(sc.ingest_booking_command_log(spark, sf01, out=fresh(spark, "ingest")), sf01, sc.INGEST_BOOKING_COMMAND_LOG_SQL)
 
@@ -125,8 +119,8 @@ def test_booking_stream_matches_sequential_model(spark, sf01):
 def test_booking_stream_independent_of_batches_and_restart(spark, sf01):
     folder = split_feed(sf01, "booking_commands", 5)
     out = fresh(spark, "bstream-split")
-    sc.booking_command_stream(spark, sf01, source=folder, out=out, max_files_per_trigger=2, publish=False)
-    again = sc.booking_command_stream(spark, sf01, source=folder, out=out, max_files_per_trigger=1, publish=False)
+    sc.booking_command_stream(spark, sf01, source=folder, out=out, max_files_per_trigger=2)
+    again = sc.booking_command_stream(spark, sf01, source=folder, out=out, max_files_per_trigger=1)
     got = decided(again.collect(), sf01)
     assert got == sequential_commands(sf01)
 
@@ -144,7 +138,7 @@ def test_slot_admission_stream_matches_sequential_model(spark, sf01):
     want = sequential_admission(sf01)
     folder = split_feed(sf01, "slot_candidates", 4)
     out = fresh(spark, "admission")
-    ss.slot_admission_stream(spark, sf01, source=folder, out=out, max_files_per_trigger=3, publish=False)
+    ss.slot_admission_stream(spark, sf01, source=folder, out=out, max_files_per_trigger=3)
     again = ss.slot_admission_stream(spark, sf01, source=folder, out=out, max_files_per_trigger=1)
     rows = again.collect()
     assert {r.seq: r.outcome for r in rows} == want
@@ -152,23 +146,38 @@ def test_slot_admission_stream_matches_sequential_model(spark, sf01):
     assert len(ids) == len(set(ids)) and None not in ids
 
 
-def test_booking_stream_with_compacted_state(spark, sf01):
-    folder = split_feed(sf01, "booking_commands", 5)
-    out = fresh(spark, "bstream-compact")
-    sc.booking_command_stream(spark, sf01, source=folder, out=out, max_files_per_trigger=2, publish=False, compact_every=1)
-    again = sc.booking_command_stream(spark, sf01, source=folder, out=out, max_files_per_trigger=1, compact_every=2)
-    got = decided(again.collect(), sf01)
-    assert got == sequential_commands(sf01)
-
-
-def test_slot_admission_stream_with_compacted_state(spark, sf01):
+def test_streams_run_again_with_and_without_new_files(spark, sf001):
     from slotwise.streaming import slots as ss
     from tests.test_admission import sequential_admission
 
-    folder = split_feed(sf01, "slot_candidates", 4)
-    out = fresh(spark, "admission-compact")
-    rows = ss.slot_admission_stream(spark, sf01, source=folder, out=out, max_files_per_trigger=1, compact_every=1).collect()
-    assert {r.seq: r.outcome for r in rows} == sequential_admission(sf01)
-    assert len(rows) == len({r.seq for r in rows})
-    snapshots = os.listdir(os.path.join(out, "snapshots", "admitted"))
-    assert len(snapshots) >= 3 and all(n.startswith("upto-") for n in snapshots)
+    for run, feed, want in (
+        (sc.booking_command_stream, "booking_commands", {k: v[1] for k, v in sequential_commands(sf001).items()}),
+        (ss.slot_admission_stream, "slot_candidates", sequential_admission(sf001)),
+    ):
+        files, source, out = split_feed(sf001, feed, 2), tempfile.mkdtemp(prefix="slotwise-again-"), fresh(spark, feed)
+        for name in sorted(os.listdir(files)):
+            shutil.copy2(os.path.join(files, name), source)
+            for _ in range(2):
+                rows = run(spark, sf001, source=source, out=out).collect()
+        assert len(rows) == len(want) and {r.seq: r.outcome for r in rows} == want
+        stored = spark.read.parquet(f"{sf001}/schedule_slots.parquet").count()
+        slots = read_published(spark, latest_snapshot(spark, f"{out}/tables"), "schedule_slots")
+        added = sum(r.outcome == "accepted" for r in rows) if feed == "slot_candidates" else 0
+        assert slots.count() == stored + added
+
+
+def test_rows_written_by_an_interrupted_batch_count_once(spark, tmp_path):
+    """A batch that stopped after writing runs again and writes the same rows."""
+    schema = "seq long, outcome string"
+    source, out = tempfile.mkdtemp(prefix="slotwise-interrupted-"), str(tmp_path)
+    spark.createDataFrame([(1, "new"), (2, "new")], schema).write.mode("append").parquet(source)
+    left = spark.createDataFrame([(1, "1 before", 0)], f"{schema}, batch_id long")
+    left.write.parquet(f"{out}/decisions")
+
+    def decide(rows, earlier):
+        before = 0 if earlier is None else earlier.count()
+        return rows.select("seq", F.concat(F.col("seq").cast("string"), F.lit(" before")).alias("outcome")).where(F.lit(before == 0))
+
+    stream = spark.readStream.schema(schema).parquet(source)
+    got = run_decisions(stream, decide, out, schema).collect()
+    assert sorted((r.seq, r.outcome) for r in got) == [(1, "1 before"), (2, "2 before")]
