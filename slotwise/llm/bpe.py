@@ -4,7 +4,9 @@ The driver reads the rank file and sends the ranks (under 1 MB) to the
 executors, so only the driver needs the path. Long texts are cut before they
 are encoded, at places where a split of the pattern always falls: before a
 space that follows a character other than white space. Each part then
-encodes as it does inside the whole text, and memory stays bounded.
+encodes as it does inside the whole text, and memory stays bounded. Long runs of
+white space, which would exhaust the splitter's stack, are cut out first: the
+pattern takes such a run as one piece, but for its last character if text follows.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PART = 100_000  # characters after which a text is cut at the next safe place
 BOUNDARY = re.compile(r"(?<=\S)(?= )")
+# The white space that the pattern's \s matches, from a thousand characters on.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 _encodings: dict[str, object] = {}
 
@@ -63,24 +67,46 @@ def parts(text: str, size: int = PART) -> Iterator[str]:
 
 def encode(enc, text: str | None) -> list[int]:
     text = text or ""
-    if len(text) <= PART:
+    if len(text) < 1000:
         return enc.encode_ordinary(text)
-    return [i for part in parts(text) for i in enc.encode_ordinary(part)]
+    ids, start = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        for part in parts(text[start : run.start()]):
+            ids += enc.encode_ordinary(part)
+        ids += enc._encode_single_piece(text[run.start() : end])
+        start = end
+    for part in parts(text[start:]):
+        ids += enc.encode_ordinary(part)
+    return ids
+
+
+def listed(rows: list[np.ndarray]) -> pa.ListArray:
+    """A list column of 32-bit numbers."""
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([*rows, np.zeros(0, np.int32)]))
 
 
 def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "token_ids", ranks_path: str | None = None) -> DataFrame:
     """``docs`` with the text column replaced by its token ids; a null text has none.
 
-    An existing column named ``ids_col`` is replaced.
+    Every text's ids are decoded again at once, and the job ends if they do not give
+    back the text. An existing column named ``ids_col`` is replaced.
     """
     ship_package(docs.sparkSession)
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
-    @F.pandas_udf("array<int>")
-    def to_ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def checked(enc, text: str | None) -> np.ndarray:
+        ids = encode(enc, text)
+        if enc.decode_bytes(ids) != (text or "").encode():
+            raise ValueError("token ids do not decode to their text")
+        return np.array(ids, dtype=np.int32)
+
+    @F.arrow_udf("array<int>")
+    def to_ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         enc = encoding(ranks.value)
         for batch in texts:
-            yield batch.map(lambda t: encode(enc, t))
+            yield listed([checked(enc, text.as_py()) for text in batch])
 
     return docs.withColumn(ids_col, to_ids(F.col(text_col))).drop(*({text_col} - {ids_col}))
 
@@ -94,11 +120,11 @@ def decode_texts(docs: DataFrame, ids_col: str = "token_ids", bytes_col: str = "
     ship_package(docs.sparkSession)
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
-    @F.pandas_udf("binary")
-    def to_bytes(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def to_bytes(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
         enc = encoding(ranks.value)
         for batch in ids:
-            yield batch.map(lambda row: None if row is None else enc.decode_bytes(list(row)))
+            yield pa.array([enc.decode_bytes(row.as_py()) if row.is_valid else None for row in batch], pa.binary())
 
     return docs.withColumn(bytes_col, to_bytes(F.col(ids_col)))
 

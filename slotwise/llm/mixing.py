@@ -142,8 +142,8 @@ def repeat_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> Data
     )
     return (
         docs.join(copies, docs[id_col].eqNullSafe(copies["_mixed"]))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*[docs[c] for c in docs.columns])
+        .select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        .select("row.*")
     )
 
 

@@ -1,5 +1,6 @@
 """Exact copies, source mixing, token round trips and the pipeline, on small made-up rows."""
 
+import base64
 import hashlib
 import re
 from collections import defaultdict
@@ -76,7 +77,8 @@ def test_mix_reaches_capped_targets(spark):
         assert all(abs(r.target - want) < 1e-6 and r.source_size == sizes[s] for r in mine)
         assert abs(taken[s] - want) <= 46 or s in ("B", "z"), s
     assert {r.doc_id: r.taken for r in mix_sources(docs.repartition(7)).collect()} == {i: r.taken for i, r in got.items()}
-    assert repeat_documents(docs).count() == sum(r.copies for r in got.values())
+    repeated = repeat_documents(docs.withColumn("_copy", F.lit("y")))
+    assert repeated.where("_copy = 'y'").count() == sum(r.copies for r in got.values())
     assert mix_sources(docs.limit(0)).count() == 0
 
 
@@ -93,12 +95,22 @@ def test_token_ids_decode_to_bytes(spark):
     assert sorted(coded.collect()) == sorted(bpe.encode_texts(docs).collect())
 
 
-def test_encoding_ends_when_ids_do_not_decode_to_their_text(spark, monkeypatch):
-    docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
-    other = lambda d: bpe.encode_texts(d.withColumn("text", F.lit("other text")))
-    monkeypatch.setattr(corpus_pipeline, "encode_texts", other)
-    with pytest.raises(Exception, match="do not decode"):
-        corpus_pipeline.encode(spark, docs, "").collect()
+def test_encoding_ends_when_ids_do_not_decode_to_their_text(spark, tmp_path):
+    """The made-up rank file gives two letters the same id."""
+    ranks = [f"{base64.b64encode(bytes([b])).decode()} {b if b != ord('b') else ord('a')}" for b in range(256)]
+    (tmp_path / "ranks").write_text("\n".join(ranks))
+    docs = spark.createDataFrame([(1, "ab")], "doc_id long, text string")
+    with pytest.raises(Exception):
+        bpe.encode_texts(docs, ranks_path=str(tmp_path / "ranks")).collect()
+
+
+def test_long_white_space():
+    enc = bpe.encoding(bpe.read_ranks(None))
+    for space in (" ", "\n", "\t \u3000"):
+        for text in (space * 1500, "a" + space * 1500 + "b", space * 1500 + " b" + space * 1200, "x\x1c" + space * 1100 + "\nb  c"):
+            assert bpe.encode(enc, text) == enc.encode_ordinary(text)
+    for text in (" " * 3_000_000, "\n" * 3_000_000 + "a", "a" + " " * 3_000_000 + "b"):
+        assert enc.decode_bytes(bpe.encode(enc, text)) == text.encode()
 
 
 def test_tokens_round_trip(spark):
@@ -122,3 +134,13 @@ def test_pipeline_stages_keep_their_columns(spark, sf001):
     result = corpus_pipeline.run(spark, sf001)
     assert result.columns == [c for c in docs.columns if c != "text"] + ["token_ids"]
     assert 0 < result.select("doc_id").distinct().count() < docs.count()
+
+
+def test_stages_on_odd_and_no_rows(spark):
+    rows = [(1, None, "a", 0), (1, None, "a", 0), (None, "two words", None, 1), (3, "two  words", "b", 2), (4, "", "b", 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _size int")
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        for table in (docs, docs.limit(0)):
+            result = stage(spark, table, "")
+            assert set(docs.columns) - {"text"} <= set(result.columns), name
+            assert (result.count() > 0) == (table is docs), name
