@@ -37,6 +37,11 @@ def sf01() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf10() -> str:
+    return os.path.join(data_root(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     """Small tables with nulls, repeated rows and repeated keys."""
