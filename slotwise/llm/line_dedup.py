@@ -3,7 +3,9 @@
 A line is the set of its words. Lines with equal sets are settled by one
 aggregation. For the rest, the words of each line are ordered by rarity in the
 corpus. Two sets with a Jaccard similarity of at least ``t`` share a word among
-the first ``n - ceil(t * n) + 1`` of each, so only those are joined. Set sizes,
+the first ``n - ceil(t * n) + 1`` of each, so only those are joined. Most of these
+words stand in one line alone. A first pass over the corpus counts words in a bit
+filter, and the words that it shows to be alone are never shuffled. Set sizes,
 the places of the shared word and a bit per word rule out most pairs, and the
 full sets decide. The earliest line with a word is compared with all others first; what
 that does not settle is compared with the lines in between. So thousands of
@@ -12,60 +14,117 @@ variants of one line cost about one comparison each.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from string import ascii_uppercase
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.llm.tables import read_table, saved
+from slotwise.llm.word_hashes import LOWER, hash_words, mix, text_bytes, word_bounds
+from slotwise.session import ship_package
 
-BUCKETS = 1 << 16  # counters of word frequency; every word of every line is counted in one
+CLASSES = 1 << 16  # counters of word frequency; every word of every line is counted in one
+FILTER_BITS = 1 << 26  # places of the filter of repeated words, 8 MB
+BLOCK_BITS = 1 << 15  # bits in one block of Spark's bitmap functions
 SIMILARITY = 0.75
 SPACE = "[ \t\x0b\x0c\r\n]+"
 
 
 def word_hashes(line: Column) -> Column:
     """Distinct hashes of a line's words, A-Z folded; white space is ASCII."""
-    words = F.transform(F.split(F.lower(line), SPACE), lambda w: F.xxhash64(w))
+    folded = F.translate(line, ascii_uppercase, ascii_uppercase.lower())
+    words = F.transform(F.split(folded, SPACE), lambda w: F.xxhash64(w))
     return F.array_remove(F.array_distinct(words), F.xxhash64(F.lit("")))
 
 
-def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id, at, line`` for every line; a null text has none."""
-    return docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("at", "line"))
+def line_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, text, line) of every word: which text it stands in, and which of its lines."""
+    data, offsets = text_bytes(texts)
+    data = LOWER[data]
+    starts, ends, owner = word_bounds(data, offsets)
+    text = np.repeat(np.arange(len(texts)), np.diff(owner))
+    breaks = np.flatnonzero(data == ord("\n"))
+    line = np.searchsorted(breaks, starts) - np.searchsorted(breaks, offsets[:-1])[text]
+    return hash_words(data, starts, ends), text, line
 
 
-def rarity(texts: DataFrame) -> Column:
-    """A literal array: for each bucket of words, a class from 0 (rarest) by how often its words occur."""
-    words = texts.select(F.explode(F.split(F.lower("text"), SPACE)).alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket")).count()
-    classes = ["0"] * BUCKETS
-    for r in counts.select("bucket", F.floor(F.log2("count") * 2).cast("int").alias("c")).collect():
-        classes[r.bucket] = str(r.c)
-    return F.split(F.lit(",".join(classes)), ",").cast("array<long>")
+def count_words(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """(classes, repeated): how often words of each class occur, and bits of the places that several words reach."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, _, _ = line_words(batch.column(0))
+            places, counts = np.unique((hashes % np.uint64(FILTER_BITS)).astype(np.int32), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(counts)], names=["place", "n"])
 
-def needed(n: Column, m: Column, t: float) -> Column:
-    """Words that sets of sizes ``n`` and ``m`` must share."""
-    return F.ceil((n + m) * (t / (1 + t)) - 1e-9)
+    counts = texts.mapInArrow(run, "place int, n long").groupBy("place").agg(F.sum("n").alias("n"))
+    counts = saved(counts, "word-counts")
+    classes = np.zeros(CLASSES, dtype=np.uint64)
+    for r in counts.groupBy((F.col("place") % CLASSES).alias("c")).agg(F.floor(F.log2(F.sum("n")) * 2).alias("n")).collect():
+        classes[r.c] = r.n
+    blocks = counts.where("n > 1").groupBy(F.floor(F.col("place") / BLOCK_BITS).alias("block"))
+    repeated = np.zeros((FILTER_BITS // BLOCK_BITS, BLOCK_BITS // 8), dtype=np.uint8)
+    for r in blocks.agg(F.bitmap_construct_agg(F.col("place") % BLOCK_BITS).alias("bits")).collect():
+        repeated[r.block] = np.frombuffer(r.bits, dtype=np.uint8)
+    return classes, repeated.ravel()
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str, t: float) -> DataFrame:
-    """``id, at, key, n, bits, prefix``: a 128-bit key of a line's word set, its size, a bit per word, and its rarest words in order."""
-    ranks = rarity(docs.select(F.col(text_col).alias("text")))
-    code = lambda h: F.shiftleft(F.get(ranks, F.pmod(h, F.lit(BUCKETS)).cast("int")), 56) + h.bitwiseAND(F.lit((1 << 56) - 1))
-    words = F.sort_array(F.transform(word_hashes(F.col("line")), code)).alias("words")
-    n = F.size("words")
-    return lines_of(docs, id_col, text_col).select("id", "at", words).select(
-        "id",
-        "at",
-        F.struct(F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b")).alias("key"),
-        n.alias("n"),
-        F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(one_bit(w))).alias("bits"),
-        F.slice("words", 1, (n - F.ceil(n * t - 1e-9) + 1).cast("int")).alias("prefix"),
+    """One row for each line with words: ``id, at``, a 128-bit key of its word set, the set's size, and a bit per word.
+
+    ``prefix`` holds the rarest words that other lines may have too, and ``places`` where they stand in the order of rarity.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    known = spark.sparkContext.broadcast(count_words(rows.select("text")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, repeated = known.value
+        for batch in batches:
+            hashes, text, line = line_words(batch.column(1))
+            rank = classes[hashes % np.uint64(CLASSES)]
+            order = np.lexsort((hashes, rank, line, text))
+            hashes, text, line = hashes[order], text[order], line[order]
+            new_line = np.ones(len(hashes), dtype=bool)
+            new_line[1:] = (text[1:] != text[:-1]) | (line[1:] != line[:-1])
+            distinct = new_line.copy()
+            distinct[1:] |= hashes[1:] != hashes[:-1]
+            hashes, text, line, new_line = hashes[distinct], text[distinct], line[distinct], new_line[distinct]
+            starts = np.flatnonzero(new_line)
+            sizes = np.diff(starts, append=len(hashes))
+            place = np.arange(len(hashes)) - np.repeat(starts, sizes) + 1
+            at = hashes % np.uint64(FILTER_BITS)
+            shared = (repeated[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1
+            listed = (shared == 1) & (place <= np.repeat(sizes - np.ceil(sizes * t - 1e-9).astype(np.int64) + 1, sizes))
+            ends = np.concatenate([[0], np.cumsum(listed)])[np.append(starts, len(hashes))].astype(np.int32)
+            total = lambda values: np.add.reduceat(values, starts).view(np.int64) if len(starts) else np.zeros(0, np.int64)
+            bits = np.uint64(1) << (hashes & np.uint64(63))
+            columns = [
+                batch.column(0).take(pa.array(text[starts])),
+                pa.array(line[starts].astype(np.int32)),
+                pa.array(total(mix(hashes))),
+                pa.array(total(mix(hashes ^ np.uint64(0x5BD1E995)))),
+                pa.array(sizes.astype(np.int32)),
+                pa.array((np.bitwise_or.reduceat(bits, starts) if len(starts) else bits).view(np.int64)),
+                pa.ListArray.from_arrays(ends, hashes[listed].astype(np.uint32).view(np.int32)),
+                pa.ListArray.from_arrays(ends, place[listed].astype(np.int32)),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    names = ["id", "at", "key_a", "key_b", "n", "bits", "prefix", "places"]
+    id_type = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(
+        run, f"id {id_type}, at int, key_a long, key_b long, n int, bits long, prefix array<int>, places array<int>"
     )
 
 
-def one_bit(word: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
+def needed(n: Column, m: Column, t: float) -> Column:
+    """Words that sets of sizes ``n`` and ``m`` must share."""
+    return F.ceil((n + m) * (t / (1 + t)) - 1e-9)
 
 
 def _may_match(a: str, b: str, t: float) -> Column:
@@ -119,14 +178,14 @@ def find_repeated_lines(
     ignored; an empty table gives an empty result.
     """
     known = docs.where(F.col(id_col).isNotNull())
-    # Blank lines are dropped after the write: a filter before it would split every line twice.
-    rows = saved(signatures(known, id_col, text_col, similarity), "line-signatures").where(F.col("n") > 0)
-    place = F.struct("id", "at")
-    same = [F.first(c).alias(c) for c in ("n", "bits", "prefix")]
-    sets = rows.groupBy("key").agg(F.min(place).alias("o"), *same, F.count("*").alias("lines"))
+    rows = saved(signatures(known, id_col, text_col, similarity), "line-signatures")
+    key = ["key_a", "key_b"]
+    same = [F.first(c).alias(c) for c in ("n", "bits", "prefix", "places")]
+    sets = rows.groupBy(*key).agg(F.min(F.struct("id", "at")).alias("o"), *same, F.count("*").alias("lines"))
     sets = saved(sets, "line-classes")
 
-    listed = sets.select("o", "n", "bits", F.posexplode("prefix").alias("p", "word")).withColumn("p", F.col("p") + 1)
+    words = F.explode(F.arrays_zip(F.col("places").alias("p"), F.col("prefix").alias("word"))).alias("w")
+    listed = sets.where(F.size("prefix") > 0).select("o", "n", "bits", words).select("o", "n", "bits", "w.p", "w.word")
     first = listed.groupBy("word").agg(F.min(F.struct("o", "n", "p", "bits")).alias("f"), F.count("*").alias("df")).where("df > 1")
     shared = saved(listed.join(first, "word").where("o <> f.o").select("word", "o", "n", "p", "bits", "f"), "line-lists")
     first_pairs = shared.alias("a").where(_may_match("a", "a.f", similarity)).select(F.col("f.o").alias("earlier"), F.col("o").alias("line"))
@@ -139,23 +198,24 @@ def find_repeated_lines(
 
     # All lines of a set go with its first one; without it, all but the first.
     fate = (
-        sets.select("key", "o", "lines")
+        sets.select(*key, "o", "lines")
         .join(near.unionByName(more), F.col("o") == F.col("line"), "left")
-        .select("key", "o", "lines", F.col("line").isNotNull().alias("all_go"))
+        .select(*key, "o", "lines", F.col("line").isNotNull().alias("all_go"))
         .where("all_go or lines > 1")
     )
     gone = (
-        rows.select("key", "id", "at").join(fate, "key")
+        rows.select(*key, "id", "at").join(fate, key)
         .where(F.col("all_go") | (F.struct("id", "at") != F.col("o")))
         .groupBy(F.col("id").alias("_i"))
         .agg(F.sort_array(F.collect_set("at")).alias("_removed"))
     )
+    breaks = F.octet_length(text_col) - F.octet_length(F.translate(text_col, "\n", ""))
     return (
-        docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.size(F.split(text_col, "\n")), F.lit(0)).alias("n_lines"))
+        docs.select(F.col(id_col).alias("doc_id"), F.coalesce(breaks + 1, F.lit(0)).cast("long").alias("n_lines"))
         .join(gone, F.col("doc_id") == F.col("_i"), "left")
         .select(
             "doc_id",
-            F.greatest("n_lines", F.lit(0)).cast("long").alias("n_lines"),
+            "n_lines",
             F.coalesce("_removed", F.expr("cast(array() as array<int>)")).alias("removed"),
         )
     )
