@@ -8,7 +8,8 @@ and each document is streamed past one index, not past all of them. A window is
 filed under the smallest hash of the six-word runs in it. Neighbouring windows
 mostly share it and travel together as one segment. A run that only one segment
 has cannot belong to a repeated window, and those segments, the bulk of an
-ordinary corpus, are dropped before any text moves.
+ordinary corpus, are dropped before any text moves. So are whole documents that
+copy an earlier one: each of their windows is a repeat.
 
 Inside a shard, the segments are indexed, and each is searched backwards, one
 word at a time, through the wavelet matrix. The range of matches is widened to
@@ -27,8 +28,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slotwise.llm.exact_dedup import find_copies
 from slotwise.llm.fm_index import FMIndex
-from slotwise.llm.tables import read_table
+from slotwise.llm.tables import read_table, saved
 from slotwise.llm.word_hashes import grams, mix, words
 from slotwise.session import ship_package
 
@@ -239,8 +241,16 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
     )
 
 
-def _kept_words(text: str | None, removed: list[dict] | None) -> tuple[int, list[bytes]]:
+def copied_documents(docs: DataFrame) -> DataFrame:
+    """Ids of the documents ``(id, text)`` whose text an earlier one has too."""
+    copies = find_copies(docs, "id", "text").groupBy(F.col("doc_id").alias("id")).agg(F.bool_or("kept").alias("stays"))
+    return saved(copies.where("not stays").select("id"), "copied-documents")
+
+
+def _kept_words(text: str | None, removed: list[dict] | None, copied: bool | None) -> tuple[int, list[bytes]]:
     tokens = (text or "").encode().split()
+    if copied and len(tokens) >= WINDOW:
+        return len(tokens), []
     if not removed:
         return len(tokens), tokens
     keep = np.ones(len(tokens), dtype=bool)
@@ -265,7 +275,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 part = batch.slice(at, ROWS)
-                kept = [_kept_words(t.as_py(), r.as_py()) for t, r in zip(part.column(1), part.column(2))]
+                kept = [_kept_words(t.as_py(), r.as_py(), c.as_py()) for t, r, c in zip(*part.columns[1:])]
                 n = np.array([n for n, _ in kept])
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -279,9 +289,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     # The same filter as in the search, so that both joins read one shuffle of the texts.
     known = rows.where("id is not null")
+    copied = copied_documents(known)
+    found = find_repeated_passages(known.join(copied, "id", "left_anti"))
     return (
-        known.join(find_repeated_passages(known), "id", "left")
-        .select("id", "text", "removed")
+        known.join(found, "id", "left")
+        .join(copied.withColumn("copied", F.lit(True)), "id", "left")
+        .select("id", "text", "removed", "copied")
         .unionByName(rows.where("id is null"), allowMissingColumns=True)
         .mapInArrow(run, "doc_id long, n_words long, n_removed long, text string")
     )
