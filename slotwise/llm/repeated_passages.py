@@ -247,7 +247,7 @@ def copied_documents(docs: DataFrame) -> DataFrame:
     return saved(copies.where("not stays").select("id"), "copied-documents")
 
 
-def _kept_words(text: str | None, removed: list[dict] | None, copied: bool | None) -> tuple[int, list[bytes]]:
+def _kept_words(text: str | None, removed: list[dict] | None, copied: bool | None = None) -> tuple[int, list[bytes]]:
     tokens = (text or "").encode().split()
     if copied and len(tokens) >= WINDOW:
         return len(tokens), []
