@@ -13,12 +13,10 @@ from slotwise.functions.timeparams import instant
 from slotwise.operators.users import connected_accounts, register_in_order
 from slotwise.plans.publish import publish_tables, read_published
 from slotwise.session import use_utc, work_dir
-from slotwise.sources.tables import load_tables, read_feed
+from slotwise.sources.tables import Tables, load_tables, read_feed
 
-SIGN_UP_FROM = "2024-01-01 00:00:00"
 
-
-def sign_up(t, stored: DataFrame, sign_ups: DataFrame) -> DataFrame:
+def sign_up(t: Tables, stored: DataFrame, sign_ups: DataFrame) -> DataFrame:
     """``seq, outcome, account_id`` of sign-ups that are applied in order of ``seq`` to stored accounts.
 
     A refused sign-up gets the account that holds its phone or email: the stored
@@ -45,17 +43,14 @@ def sign_up(t, stored: DataFrame, sign_ups: DataFrame) -> DataFrame:
     return decided.select("seq", "outcome", F.coalesce("new_id", "phone_holder", "email_holder").alias("account_id"))
 
 
-def sign_up_users(spark: SparkSession, path: str, as_of=SIGN_UP_FROM, out: str | None = None) -> DataFrame:
-    """Add the accounts created from ``as_of`` on to the older ones, as sign-ups in order of id.
+def sign_up_users(t: Tables, stored: DataFrame, sign_ups: DataFrame, as_of, out: str | None = None) -> DataFrame:
+    """Add sign-ups to the ``stored`` accounts in order of ``seq`` and return ``seq, outcome, account_id``.
 
-    Publishes the user table: older accounts as they were, and one new account for
-    each sign-up whose role exists and whose phone and email nobody holds.
+    Publishes the user table: stored accounts as they were, and one created at
+    ``as_of`` for each sign-up whose role exists and whose phone and email nobody holds.
     """
-    use_utc(spark)
-    t = load_tables(spark, path)
+    spark = stored.sparkSession
     out = out or work_dir(spark, "sign_up_users")
-    stored = t.users.where(F.col("created_at") < instant(as_of))
-    sign_ups = t.users.where(F.col("created_at") >= instant(as_of)).withColumn("seq", F.col("id"))
     sign_up(t, stored, sign_ups).write.parquet(f"{out}/decisions")
     decisions = spark.read.parquet(f"{out}/decisions")
     added = sign_ups.join(decisions.where("outcome = 'added'"), "seq").withColumns(

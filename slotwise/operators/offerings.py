@@ -8,13 +8,14 @@ redelivered with the same seq is one request. Prices are typed text such as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.prices import in_price_range, parse_price
 from slotwise.functions.text import normalized_action
+from slotwise.operators.intervals import DAY_MICROS
 from slotwise.plans.prefix import last_before
-from slotwise.plans.publish import publish_tables
+from slotwise.plans.publish import publish_tables, read_published
 from slotwise.schema import MONEY
 from slotwise.session import use_utc, work_dir
 from slotwise.sources.tables import Tables, load_tables, read_feed
@@ -268,3 +269,55 @@ def apply_offering_changes(spark: SparkSession, path: str, out: str | None = Non
         f"{out}/tables",
     )
     return decisions.select("seq", "action", "outcome")
+
+
+def price_history(t: Tables, changes: DataFrame) -> DataFrame:
+    """``salon_id, service_id, price, valid_from, valid_to`` of every offered pair; the stored price has no start.
+
+    Changes apply by time and then ``seq``. A pair can only be added while it is not
+    offered, and only be repriced while it is, so each change first looks up the last
+    add or remove before it. ``valid_to`` is null for the price that still holds.
+    """
+    pair, order = ["salon_id", "service_id"], ["requested_at", "seq"]
+    day = F.floor(F.unix_micros("requested_at") / DAY_MICROS)
+    services = t.services.select(F.col("id").alias("service_id"), "base_price")
+    stored = t.offerings.join(services, "service_id").groupBy(*pair).agg(F.min(F.coalesce("price", "base_price")).alias("price"))
+    requests = offering_requests(changes).join(services, "service_id").join(
+        stored.select(*pair, F.lit(True).alias("stored")), pair, "left"
+    )
+    typed = parse_price(F.col("price_text"))
+    price = F.when((F.col("act") == "add") & F.col("price_text").isNull(), F.col("base_price")).otherwise(typed).cast(MONEY)
+    requests = requests.withColumn("price", price).where((F.col("act") == "remove") | in_price_range(F.col("price")))
+    offers = F.when(F.col("act") == "add", F.lit(True)).when(F.col("act") == "remove", F.lit(False))
+    requests = last_before(requests.withColumn("offers", offers), pair, order, day, "offers", "offered")
+    offered = F.coalesce("offered", "stored", F.lit(False))
+    effective = requests.where(F.when(F.col("act") == "add", ~offered).otherwise(offered) & F.col("act").isin(*ACTIONS))
+    steps = effective.select(
+        *pair, F.when(F.col("act") != "remove", F.col("price")).alias("price"), F.col("requested_at").alias("valid_from"), "seq"
+    ).unionByName(stored.withColumns({"valid_from": F.lit(None).cast("timestamp"), "seq": F.lit(None).cast("long")}))
+    following = F.lead("valid_from").over(Window.partitionBy(*pair).orderBy("valid_from", "seq"))
+    return steps.withColumn("valid_to", following).where(
+        "price is not null and (valid_to is null or valid_from is null or valid_from < valid_to)"
+    ).drop("seq")
+
+
+def quoted_booking_prices(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """The price that each client saw when asking for an appointment, from the price history that this job publishes."""
+    use_utc(spark)
+    t = load_tables(spark, path)
+    out = out or work_dir(spark, "quoted_booking_prices")
+    publish_tables(spark, {"price_history": price_history(t, read_feed(spark, path, "offering_changes"))}, f"{out}/tables")
+    history = read_published(spark, f"{out}/tables", "price_history")
+    commands = read_feed(spark, path, "booking_commands")
+    asked = commands.where(normalized_action(F.col("action")) == "book").dropDuplicates(["seq"])
+    asked = asked.select("seq", "salon_id", "service_id", "event_ts")
+    history = history.join(t.salons.select(F.col("id").alias("salon_id")), "salon_id", "left_semi")
+    # The last price that started by then, if it had not ended: prices and requests in one order of time.
+    pair, day = ["salon_id", "service_id"], F.floor(F.unix_micros("at") / DAY_MICROS)
+    prices = history.select(*pair, F.col("valid_from").alias("at"), F.struct("price", "valid_to").alias("quote"), F.lit(0).alias("kind"))
+    moments = asked.select(*pair, F.col("event_ts").alias("at"), F.lit(1).alias("kind"), "seq")
+    rows = prices.unionByName(moments, allowMissingColumns=True)
+    quotes = last_before(rows, pair, ["at", "kind"], day, "quote", "seen").where("kind = 1")
+    still_valid = F.col("seen.valid_to").isNull() | (F.col("seen.valid_to") > F.col("at"))
+    return quotes.select("seq", F.when(still_valid, F.col("seen.price")).alias("price"))
+

@@ -5,9 +5,11 @@ import re
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from slotwise.operators import accounts
 from slotwise.plans.publish import read_published
+from slotwise.sources.tables import load_tables
 from tests.oracle import assert_same, duck
 
 
@@ -18,8 +20,9 @@ def fresh(spark, name):
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_sign_ups_equal_a_sequential_run(spark, folder, request):
     path, out = request.getfixturevalue(folder), fresh(spark, "sign-up")
-    rows = accounts.sign_up_users(spark, path, as_of="2023-06-01 00:00:00", out=out).collect()
-    con = duck(path)
+    con, t = duck(path), load_tables(spark, path)
+    before, after = t.users.where("created_at < '2023-06-01'"), t.users.where("created_at >= '2023-06-01'")
+    rows = accounts.sign_up_users(t, before, after.withColumn("seq", F.col("id")), "2024-05-05 00:00:00", out).collect()
     roles = {r[0] for r in con.sql("SELECT id FROM user_roles").fetchall()}
     early = "created_at < TIMESTAMPTZ '2023-06-01 00:00:00+00'"
     stored = con.sql(f"SELECT id, phone, email FROM users WHERE {early} ORDER BY id").fetchall()
@@ -46,8 +49,8 @@ def test_sign_ups_equal_a_sequential_run(spark, folder, request):
     assert None not in new and not new & {r[0] for r in stored}
     users = read_published(spark, f"{out}/tables", "users")
     assert users.count() == len(stored) + len(new)
-    kept = con.sql(f"SELECT * FROM users WHERE {early}")
-    assert users.where("created_at < '2023-06-01'").count() == len(kept.fetchall())
+    assert users.where("created_at < '2023-06-01'").exceptAll(before).count() == 0
+    assert users.where("created_at = '2024-05-05'").count() >= len(new)
 
 
 def test_merged_accounts_leave_nothing_to_merge(spark, sf01):

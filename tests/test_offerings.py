@@ -152,3 +152,35 @@ def test_price_text_forms(spark):
     got = [r[0] for r in df.select(parse_price(F.col("price_text"))).collect()]
     assert got == [parse(t) for t in texts]
     assert got[0] == Decimal("2500.50") and got[4] == Decimal("12.35") and got[3] == Decimal("-5.00")
+
+
+def test_quoted_prices_equal_a_sequential_run(spark, sf01):
+    out = spark.conf.get("spark.checkpoint.dir") + f"/quotes-{uuid.uuid4().hex}"
+    got = {r.seq: r.price for r in o.quoted_booking_prices(spark, sf01, out=out).collect()}
+    _, salons, base, rows = load(sf01)
+    con = duck(sf01)
+    current = {}
+    for s, v, price in rows:
+        if v in base:
+            price = base[v] if price is None else price
+            current[s, v] = min(price, current.get((s, v), price))
+    changes = con.sql("SELECT DISTINCT requested_at, 0, seq, action, salon_id, service_id, price_text FROM offering_changes").fetchall()
+    asked = con.sql(
+        "SELECT DISTINCT event_ts, 1, seq, action, salon_id, service_id, NULL FROM booking_commands WHERE lower(trim(action)) = 'book'"
+    ).fetchall()
+    want = {}
+    for _, is_request, seq, action, s, v, text in sorted(changes + asked, key=lambda r: r[:3]):
+        act, pair = norm_act(action), (s, v)
+        if is_request:
+            want[seq] = current.get(pair) if s in salons and v in base else None
+            continue
+        price = base.get(v) if act == "add" and text is None else parse(text)
+        if act == "remove":
+            current.pop(pair, None)
+        elif in_range(price) and v in base and ((act == "add" and pair not in current) or (act == "reprice" and pair in current)):
+            current[pair] = price
+    assert got == want and len(set(want.values())) > 10
+    history = spark.read.parquet(f"{out}/tables/price_history.parquet")
+    now = history.where("valid_to is null").collect()
+    assert {(r.salon_id, r.service_id): r.price for r in now} == current and len(now) == len(current)
+    assert history.where("valid_to <= valid_from").count() == 0
