@@ -12,7 +12,7 @@ under the broadcast threshold, and are shuffled otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,12 @@ from slotwise.sources.tables import Tables, load_tables
 CATALOG_ORDER = ("city", "salon_name", "service_name", "salon_id", "service_id")
 
 
+def in_order(rows: DataFrame, columns: Sequence[str], collation: str | None) -> DataFrame:
+    """Sort by the columns: text by code point, or alphabetically under a collation such as ``ru``."""
+    text = {name for name, kind in rows.dtypes if kind == "string"} if collation else set()
+    return rows.orderBy(*[F.collate(c, collation) if c in text else F.col(c) for c in columns])
+
+
 def priced_offerings(t: Tables) -> DataFrame:
     """Offerings of known salons and services with their effective price and descriptive columns."""
     o = t.offerings.alias("o")
@@ -83,10 +89,10 @@ def refine_catalog(catalog: DataFrame, min_price=None, max_price=None, service_i
     return catalog
 
 
-def catalog_listing(spark: SparkSession, path: str) -> DataFrame:
+def catalog_listing(spark: SparkSession, path: str, collation: str | None = None) -> DataFrame:
     """Every offering with salon, city and effective price, in catalog order."""
     use_utc(spark)
-    return _catalog_columns(priced_offerings(load_tables(spark, path))).orderBy(*CATALOG_ORDER)
+    return in_order(_catalog_columns(priced_offerings(load_tables(spark, path))), CATALOG_ORDER, collation)
 
 
 CATALOG_LISTING_SQL = """
@@ -133,7 +139,7 @@ ORDER BY city, salon_name, service_name, salon_id, service_id
 """
 
 
-def salon_price_list(spark: SparkSession, path: str) -> DataFrame:
+def salon_price_list(spark: SparkSession, path: str, collation: str | None = None) -> DataFrame:
     """Every salon's offerings with duration, effective price and display label."""
     use_utc(spark)
     p = priced_offerings(load_tables(spark, path))
@@ -141,7 +147,7 @@ def salon_price_list(spark: SparkSession, path: str) -> DataFrame:
     label = F.when(city.isNull() | (city == "") | (F.instr(name, city) > 0), name).otherwise(
         F.concat(name, F.lit(" ("), city, F.lit(")"))
     )
-    return p.select(
+    prices = p.select(
         "salon_id",
         "salon_name",
         "city",
@@ -150,7 +156,8 @@ def salon_price_list(spark: SparkSession, path: str) -> DataFrame:
         "duration_min",
         "price",
         label.alias("salon_label"),
-    ).orderBy("salon_name", "service_name", "salon_id", "service_id")
+    )
+    return in_order(prices, ["salon_name", "service_name", "salon_id", "service_id"], collation)
 
 
 SALON_PRICE_LIST_SQL = """
@@ -186,10 +193,12 @@ def missing_services(t: Tables, salon_ids: Iterable[int | None]) -> DataFrame:
     return wanted.join(offered, ["salon_id", "service_id"], "left_anti")
 
 
-def services_not_offered(spark: SparkSession, path: str, salon_ids: Iterable[int | None] = (1,)) -> DataFrame:
+def services_not_offered(
+    spark: SparkSession, path: str, salon_ids: Iterable[int | None] = (1,), collation: str | None = None
+) -> DataFrame:
     """The add-offering pick list of each requested salon."""
     use_utc(spark)
-    return missing_services(load_tables(spark, path), salon_ids).orderBy("salon_id", "service_name", "service_id")
+    return in_order(missing_services(load_tables(spark, path), salon_ids), ["salon_id", "service_name", "service_id"], collation)
 
 
 SERVICES_NOT_OFFERED_SQL = """
@@ -225,24 +234,24 @@ ON c.salon_id = s.id
 """
 
 
-def city_list(spark: SparkSession, path: str) -> DataFrame:
-    """Distinct non-empty cities, sorted by code point, as stored."""
+def city_list(spark: SparkSession, path: str, collation: str | None = None) -> DataFrame:
+    """Distinct non-empty cities as stored, sorted."""
     use_utc(spark)
     salons = load_tables(spark, path).salons
-    return salons.where(F.col("city") != "").select("city").distinct().orderBy("city")
+    return in_order(salons.where(F.col("city") != "").select("city").distinct(), ["city"], collation)
 
 
 CITY_LIST_SQL = "SELECT DISTINCT city FROM salons WHERE city <> '' ORDER BY city"
 
 
-def salon_directory(spark: SparkSession, path: str) -> DataFrame:
+def salon_directory(spark: SparkSession, path: str, collation: str | None = None) -> DataFrame:
     """Salons with a label that appends any non-empty city, ordered by name then id."""
     use_utc(spark)
     salons = load_tables(spark, path).salons
     label = F.when(F.col("city").isNull() | (F.col("city") == ""), F.col("name")).otherwise(
         F.concat("name", F.lit(" ("), "city", F.lit(")"))
     )
-    return salons.select("id", "name", "city", label.alias("label")).orderBy("name", "id")
+    return in_order(salons.select("id", "name", "city", label.alias("label")), ["name", "id"], collation)
 
 
 SALON_DIRECTORY_SQL = """

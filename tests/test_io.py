@@ -1,5 +1,6 @@
 import uuid
 
+import duckdb
 import pytest
 from pyspark.errors import ParseException
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ def test_snapshot_round_trip_through_derby(spark, sf001):
     for name in TABLE_NAMES:
         t[name].write.format("jdbc").option("url", url).option("dbtable", f"shop.{name}").option("driver", driver).save()
     out = spark.conf.get("spark.checkpoint.dir") + f"/snapshots-{uuid.uuid4().hex}"
-    counts = {r.table_name: r.rows for r in jdbc.import_snapshot(spark, url, "shop", {"driver": driver}, out, 3).collect()}
+    counts = {r.table_name: r.rows for r in jdbc.import_snapshot(spark, url, "shop", {"driver": driver}, out, 200).collect()}
     folder = latest_snapshot(spark, out)
     assert folder is not None
     for name in TABLE_NAMES:
@@ -59,3 +60,15 @@ def test_snapshot_round_trip_through_derby(spark, sf001):
         assert counts[name] == t[name].count()
         assert [(f.name, f.dataType) for f in copied.schema] == [(f.name, f.dataType) for f in t[name].schema]
         assert copied.exceptAll(t[name]).count() == 0 and t[name].exceptAll(copied).count() == 0
+
+
+def test_slices_hold_every_row_once_and_no_more_than_the_limit():
+    con = duckdb.connect()
+    con.execute("""CREATE TABLE t AS SELECT 1 AS salon_id, range AS service_id FROM range(900)
+        UNION ALL SELECT 5000000000 + range, 7 FROM range(300) UNION ALL SELECT range * 1000003, 8 FROM range(2, 200)""")
+    # DuckDB divides to a fraction with "/", unlike most databases.
+    query = lambda sql: con.sql(sql.replace(" / ", " // ")).fetchall()
+    slices = jdbc.even_slices(query, "t", ["salon_id", "service_id"], 100)
+    counts = [query(f"SELECT count(*) FROM t WHERE {s}")[0][0] for s in slices]
+    assert sum(counts) == 1398 and max(counts) <= 100 and len(slices) < 60
+    assert jdbc.even_slices(query, "t", ["salon_id"], 5000) == ["1 = 1"]
