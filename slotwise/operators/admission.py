@@ -16,7 +16,8 @@ a small per-day summary (``slotwise.plans.prefix``), so a master with a huge
 share of the proposals is still spread over many tasks. A chain of one is
 accepted; in a chain of two the earlier ``seq`` wins, because the two
 overlap. Longer chains are folded in ``seq`` order by ``mapInPandas`` over
-rows partitioned and sorted by chain, streaming batch by batch.
+rows partitioned and sorted by chain, streaming batch by batch. Chains too long
+for one task are cut into pieces (``slotwise.operators.long_chains``).
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.operators.intervals import DAY_MICROS, overlap_flags
+from slotwise.operators.long_chains import PIECE_ROWS, accepted_in_long_chains
 from slotwise.operators.schedule import unique_candidates
 from slotwise.plans.prefix import last_before, max_before
 from slotwise.plans.publish import publish_tables
@@ -71,6 +73,29 @@ def overlap_groups(contenders: DataFrame) -> DataFrame:
     return c.withColumn("_group", F.coalesce("_head", "_prev_head")).drop("_reach", "_head", "_prev_head")
 
 
+def first_come(contenders: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """``seq, accepted`` of intervals taken in ``seq`` order unless they overlap one that their master already has.
+
+    Refused rows of chains longer than ``piece_rows`` are left out.
+    """
+    spark = contenders.sparkSession
+    ship_package(spark)
+    ensure_checkpoint_dir(spark)
+    labelled = overlap_groups(contenders).select("seq", "start_ts", "end_ts", "_group").checkpoint()
+    sizes = labelled.groupBy("_group").agg(F.count("*").alias("_size"), F.min("seq").alias("_first"))
+    grouped = labelled.join(sizes, "_group")
+    short = grouped.where(F.col("_size") <= 2).select("seq", (F.col("seq") == F.col("_first")).alias("accepted"))
+    chains = grouped.where(F.col("_size") > 2).select(
+        "seq", "_group", "_size", F.unix_micros("start_ts").alias("s"), F.unix_micros("end_ts").alias("e")
+    )
+    whole = chains.where(F.col("_size") <= piece_rows).repartition("_group").sortWithinPartitions("_group", "seq")
+    decided = whole.mapInPandas(fold_sorted, schema=FOLD_SCHEMA).unionByName(short)
+    if sizes.where(F.col("_size") > piece_rows).isEmpty():
+        return decided
+    long = accepted_in_long_chains(chains.where(F.col("_size") > piece_rows).drop("_size"), piece_rows)
+    return decided.unionByName(long.withColumn("accepted", F.lit(True)))
+
+
 def decide_admissions(
     t: Tables, candidates: DataFrame, earlier: DataFrame | None = None, base: int | None = None
 ) -> DataFrame:
@@ -81,7 +106,6 @@ def decide_admissions(
     no stored slot, is ``overlaps_accepted``. Accepted candidates get slot id
     ``base + seq``, where ``base`` defaults to the largest stored slot id.
     """
-    ship_package(t.slots.sparkSession)
     c = unique_candidates(candidates).select("seq", "master_id", "start_ts", "end_ts")
     masters = t.masters.select(F.col("id").alias("master_id")).distinct().withColumn("_known", F.lit(True))
     hits = overlap_flags(c, t.slots).withColumn("_hit", F.lit(True))
@@ -101,17 +125,7 @@ def decide_admissions(
     # The chain labelling and the final rows both read these checked candidates: compute them once.
     ensure_checkpoint_dir(t.slots.sparkSession)
     r = r.withColumn("_own", own).checkpoint()
-    labelled = overlap_groups(r.where(F.col("_own") == "contender")).select("seq", "start_ts", "end_ts", "_group").checkpoint()
-    sizes = labelled.groupBy("_group").agg(F.count("*").alias("_size"), F.min("seq").alias("_first"))
-    grouped = labelled.join(sizes, "_group")
-    short = grouped.where(F.col("_size") <= 2).select("seq", (F.col("seq") == F.col("_first")).alias("accepted"))
-    chains = (
-        grouped.where(F.col("_size") > 2)
-        .select("seq", "_group", F.unix_micros("start_ts").alias("s"), F.unix_micros("end_ts").alias("e"))
-        .repartition("_group")
-        .sortWithinPartitions("_group", "seq")
-    )
-    folded = chains.mapInPandas(fold_sorted, schema=FOLD_SCHEMA).unionByName(short)
+    folded = first_come(r.where(F.col("_own") == "contender"))
     if base is None:
         base = t.slots.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     outcome = (

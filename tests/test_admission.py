@@ -1,5 +1,10 @@
 import datetime as dt
 
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
 from slotwise.operators import admission as adm
 from slotwise.sources.tables import Tables
 from tests.oracle import duck
@@ -103,9 +108,6 @@ def test_hot_master_and_chains_across_days(spark):
 
 def test_long_chain_folds_in_order():
     """One chain of 100,000 proposals, cut into batches, against a plain set of taken minutes."""
-    import numpy as np
-    import pandas as pd
-
     rnd = np.random.default_rng(5)
     n = 100_000
     s = rnd.integers(0, 400_000, n)
@@ -119,3 +121,25 @@ def test_long_chain_folds_in_order():
     got = pd.concat(adm.fold_sorted(chain[i : i + 9_999] for i in range(0, n, 9_999)))
     assert got["seq"].tolist() == list(range(n))
     assert got["accepted"].tolist() == want
+
+
+@pytest.mark.parametrize("order", ["random", "by time", "latest first"])
+def test_long_chains_settle_in_pieces(spark, order):
+    """Chains cut into pieces against a plain set of taken minutes; some proposals cross several cuts."""
+    rnd = np.random.default_rng(8)
+    n = 6_000
+    s = rnd.integers(0, 20_000, n)
+    s = s if order == "random" else np.sort(s) if order == "by time" else np.sort(s)[::-1]
+    e = s + np.where(rnd.random(n) < 0.02, rnd.integers(500, 9_000, n), rnd.integers(1, 40, n))
+    master = rnd.integers(1, 3, n)
+    taken, want = np.zeros((3, 30_000), dtype=bool), set()
+    for i in range(n):
+        if not taken[master[i], s[i] : e[i]].any():
+            taken[master[i], s[i] : e[i]] = True
+            want.add(i)
+    minutes = pd.DataFrame({"seq": np.arange(n), "master_id": master, "s": s, "e": e})
+    rows = spark.createDataFrame(minutes).select(
+        "seq", "master_id", F.timestamp_seconds(F.col("s") * 60).alias("start_ts"), F.timestamp_seconds(F.col("e") * 60).alias("end_ts")
+    )
+    got = adm.first_come(rows, piece_rows=700).where("accepted").collect()
+    assert len(got) == len(want) and {r.seq for r in got} == want
