@@ -22,12 +22,14 @@ def sign_up(t: Tables, stored: DataFrame, sign_ups: DataFrame) -> DataFrame:
     A refused sign-up gets the account that holds its phone or email: the stored
     one with the smallest id, or the one that this batch added.
     """
+    return with_accounts(register_in_order(t, sign_ups, stored=stored), stored, sign_ups)
+
+
+def with_accounts(decided: DataFrame, stored: DataFrame, sign_ups: DataFrame) -> DataFrame:
+    """``seq, outcome, account_id``: a new id for what was inserted, else that of the account holding the phone or email."""
     spark = stored.sparkSession
-    decided = register_in_order(t, sign_ups, stored=stored).select(
-        "seq", F.coalesce("reason", F.lit("added")).alias("outcome")
-    )
     folder = f"{work_dir(spark, 'sign-ups')}/decided"
-    decided.write.parquet(folder)
+    decided.select("seq", F.coalesce("reason", F.lit("added")).alias("outcome")).write.parquet(folder)
     decided = spark.read.parquet(folder).join(sign_ups.select("seq", "phone", "email"), "seq")
     # Above every stored id, and as distinct as the sign-ups' own numbers.
     last = stored.select(F.coalesce(F.max("id"), F.lit(0))).scalar()

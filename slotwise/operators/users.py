@@ -303,6 +303,18 @@ def register_in_order(
 ) -> DataFrame:
     """Decide registrations applied in ``seq`` order to the users in ``stored``, or to an empty table.
 
+    A request without a known role is skipped; ``first_holders`` decides the others.
+    """
+    roles = _roles(t).select(F.col("id").alias("role_id"))
+    unknown = registrations.join(roles, "role_id", "left_anti").select(
+        "seq", F.lit("skipped").alias("outcome"), F.lit("unknown_role").alias("reason")
+    )
+    return first_holders(registrations.join(roles, "role_id", "left_semi"), max_rounds, stored).unionByName(unknown)
+
+
+def first_holders(registrations: DataFrame, max_rounds: int | None = None, stored: DataFrame | None = None) -> DataFrame:
+    """``seq, outcome, reason`` of registrations that need a phone and an email that nobody holds.
+
     A request is skipped when a stored or earlier inserted user holds its phone
     or its email; a null is held by nobody. Skipped requests block nothing, so conflicts chain. The
     rounds below settle the chains without a sequential scan: a pending
@@ -313,11 +325,7 @@ def register_in_order(
     round with a reliable checkpoint. The loop runs until nothing is pending;
     a ``max_rounds`` that is reached raises instead of deciding the rest.
     """
-    roles = _roles(t).select(F.col("id").alias("role_id"))
-    known = _held_keys(registrations.join(roles, "role_id", "left_semi"), stored)
-    unknown = registrations.join(roles, "role_id", "left_anti").select(
-        "seq", F.lit("skipped").alias("outcome"), F.lit("unknown_role").alias("reason")
-    )
+    known = _held_keys(registrations, stored)
     ensure_checkpoint_dir(registrations.sparkSession)
     pending = known.where("_phone_held is null and _email_held is null").select("seq", "phone", "email").checkpoint()
     inserted_parts = []
@@ -355,7 +363,7 @@ def register_in_order(
         .otherwise(F.lit("email_taken"))
     )
     outcome = F.when(F.col("_ins"), F.lit("inserted")).otherwise(F.lit("skipped"))
-    return decided.select("seq", outcome.alias("outcome"), reason.alias("reason")).unionByName(unknown)
+    return decided.select("seq", outcome.alias("outcome"), reason.alias("reason"))
 
 
 def register_users_if_absent(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
