@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from slotwise.functions.render import money_text, nonempty, rouble_text, text_or_empty
 from slotwise.functions.text import like_pattern, python_strip
 from slotwise.schema import MONEY
-from slotwise.session import use_utc, work_dir
+from slotwise.session import ensure_checkpoint_dir, use_utc, work_dir
 from slotwise.sources.tables import Tables, load_tables
 
 CATALOG_ORDER = ("city", "salon_name", "service_name", "salon_id", "service_id")
@@ -292,18 +292,19 @@ def render_catalog(catalog: DataFrame) -> DataFrame:
     )
 
 
-def write_text_report(report: DataFrame, out: str) -> str:
-    """Write a rendered report as CSV text with a header row."""
+def write_text_report(report: DataFrame, out: str) -> DataFrame:
+    """Write a rendered report as CSV text with a header row and return it, computed once and in its order."""
+    ensure_checkpoint_dir(report.sparkSession)
+    report = report.checkpoint()
     report.write.mode("errorifexists").option("header", True).csv(out)
-    return out
+    return report
 
 
 def catalog_export_report(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Render the catalog as export text and write it as a CSV table."""
     use_utc(spark)
     report = render_catalog(_catalog_columns(priced_offerings(load_tables(spark, path))))
-    write_text_report(report, out or work_dir(spark, "catalog_export_report"))
-    return report
+    return write_text_report(report, out or work_dir(spark, "catalog_export_report"))
 
 
 CATALOG_EXPORT_REPORT_SQL = """

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.render import local_text, nonempty
@@ -421,16 +421,19 @@ def repair_booked_flags(spark: SparkSession, path: str, out: str | None = None)
     use_utc(spark)
     t = load_tables(spark, path)
     out = out or work_dir(spark, "repair_booked_flags")
-    fixed = repair_flags(t)
-    repaired = fixed.select(*[F.col("expected").alias(c) if c == "is_booked" else F.col(c) for c in t.slots.columns])
-    publish_tables(spark, {"schedule_slots": repaired}, out)
-    report = fixed.agg(
+    # Counted while the table is written, so slots and appointments are joined once.
+    changes = Observation()
+    fixed = repair_flags(t).observe(
+        changes,
         F.count("*").alias("slots"),
         F.count_if(~F.col("is_booked") & F.col("expected")).alias("set_true"),
         F.count_if(F.col("is_booked") & ~F.col("expected")).alias("set_false"),
         F.count_if(F.col("is_booked") == F.col("expected")).alias("unchanged"),
     )
-    return report
+    repaired = fixed.select(*[F.col("expected").alias(c) if c == "is_booked" else F.col(c) for c in t.slots.columns])
+    publish_tables(spark, {"schedule_slots": repaired}, out)
+    columns = ("slots", "set_true", "set_false", "unchanged")
+    return spark.createDataFrame([tuple(changes.get[c] for c in columns)], ", ".join(f"{c} long" for c in columns))
 
 
 REPAIR_BOOKED_FLAGS_SQL = """

@@ -188,9 +188,8 @@ def test_book_and_cancel_carry_across_batches(spark):
             (4, "book", at(1, 9), at(1, 9), 2, 1, 1, 1, 1, None),
         ],
     )
-    d1 = sc.decide_commands(t, first)
-    slot_state = sc.slot_deltas(d1)
-    appt_state = sc.appointment_deltas(d1)
+    d1 = sc.decide_commands(t, first).withColumn("batch_id", F.lit(0))
+    slot_state, appt_state = sc.slot_changes(d1), sc.appointment_changes(d1)
     got = {r.seq: r.outcome for r in sc.decide_commands(t, second, slot_state, appt_state).collect()}
     assert got == {2: "slot_taken", 3: "cancelled", 4: "slot_has_history"}
 
