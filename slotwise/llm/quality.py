@@ -27,6 +27,7 @@ from slotwise.session import ship_package
 
 PASSAGE = 64  # words
 SAMPLE = 4000  # labelled documents at most; their passage codes are all that reaches the driver
+PASSAGES = 512  # passages of one labelled document that training looks at, spread over its whole length
 HIDDEN = 16
 KEEP = 0.7
 
@@ -146,9 +147,24 @@ def is_held_out(id_col: str) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE) -> AttentionModel | None:
+def spread(start: int, end: int, most: int) -> np.ndarray:
+    """At most ``most`` evenly spaced numbers from ``start`` up to ``end``, which is left out."""
+    return np.linspace(start, end - 1, min(end - start, most)).round().astype(np.int64)
+
+
+def fit_quality(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    sample: int = SAMPLE,
+    passages: int = PASSAGES,
+) -> AttentionModel | None:
     """Train on at most ``sample`` labelled documents outside the held-out quarter; None without any.
 
+    Of a longer document, ``passages`` evenly spaced passages are learnt, so what the
+    driver receives is bounded by the two numbers. Scoring always reads whole texts.
+
     ``labels`` has the id and ``quality`` (0 or 1); null labels are left out, and
     a document with several labels takes the majority.
     """
@@ -164,10 +180,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes, bags = encode_passages(batch.column(1))
-            rows = [codes[a:b].astype(np.float32).tobytes() for a, b in zip(bags[:-1], bags[1:])]
+            rows = [codes[spread(a, b, passages)].astype(np.float32).tobytes() for a, b in zip(bags[:-1], bags[1:])]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], names=["label", "codes"])
 
-    # At most ``sample`` rows of two numbers.
+    # At most ``sample`` rows of two numbers are broadcast.
     chosen = docs.join(F.broadcast(known), docs[id_col] == known["_labelled"]).select("_label", F.col(text_col).alias("_text"))
     rows = chosen.mapInArrow(run, "label double, codes binary").collect()
     if not rows:

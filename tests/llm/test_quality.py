@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from slotwise.llm.quality import AttentionModel, encode_passages, fit_quality, keep_good, score_quality, train
+from slotwise.llm.quality import AttentionModel, encode_passages, fit_quality, keep_good, score_quality, spread, train
 
 
 def texts(n, seed):
@@ -63,3 +63,12 @@ def test_without_labels_everything_stays(spark):
     assert fit_quality(docs, none) is None
     assert [r.predicted for r in score_quality(docs, None).collect()] == [1, 1]
     assert score_quality(docs.limit(0), None).count() == 0
+
+
+def test_long_documents_are_learnt_from_passages_of_their_whole_length(spark):
+    assert spread(5, 8, 10).tolist() == [5, 6, 7] and spread(0, 1001, 3).tolist() == [0, 500, 1000]
+    rows = [(i, t * 20, y) for i, t, y in texts(200, 3)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, quality int")
+    scored = score_quality(docs, fit_quality(docs, labels, passages=20)).where("held_out").collect()
+    assert np.mean([r.predicted == rows[r.doc_id][2] for r in scored]) > 0.9
