@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from slotwise.functions.timeparams import DEFAULT_AS_OF, DEFAULT_TZ, instant
 from slotwise.plans.prefix import count_before
 from slotwise.schema import OPEN_STATUSES, STATUS_CANCELLED, STATUS_COMPLETED
-from slotwise.session import ensure_checkpoint_dir, use_utc
+from slotwise.session import ensure_checkpoint_dir, use_utc, work_dir
 from slotwise.sources.tables import Tables, load_tables
 
 NUMERIC = ["log_lead_h", "lead_days", "prior_bookings_log", "duration_min"]
@@ -60,6 +60,11 @@ def open_bookings(features: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def fit_risk_model(training: DataFrame) -> PipelineModel:
+    """The trained model, saved and loaded again.
+
+    A model fresh from training holds a summary with the Spark session in it. Tasks
+    cannot be given that once the session has observed metrics of any query.
+    """
     encoded = [f"{c}_vec" for c in CATEGORICAL]
     stages = [
         OneHotEncoder(inputCols=CATEGORICAL, outputCols=encoded, handleInvalid="keep"),
@@ -68,7 +73,9 @@ def fit_risk_model(training: DataFrame) -> PipelineModel:
         VectorAssembler(inputCols=["numeric_scaled", *encoded], outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.001),
     ]
-    return Pipeline(stages=stages).fit(training)
+    saved = work_dir(training.sparkSession, "cancellation-risk-model")
+    Pipeline(stages=stages).fit(training).save(saved)
+    return PipelineModel.load(saved)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

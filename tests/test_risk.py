@@ -1,4 +1,5 @@
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from slotwise.operators import risk
@@ -27,3 +28,10 @@ def test_scores_every_open_future_booking(spark, sf01):
     )
     assert len(got) == want > 0
     assert all(0.0 <= r.risk <= 1.0 for r in got)
+
+
+def test_scores_after_metrics_were_observed(spark, sf001):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    assert all(0.0 <= r.risk <= 1.0 for r in risk.cancellation_risk_model(spark, sf001).collect())
