@@ -125,6 +125,23 @@ def test_booking_stream_independent_of_batches_and_restart(spark, sf01):
     assert got == sequential_commands(sf01)
 
 
+def test_bookings_do_not_meet_in_one_task(spark):
+    commands = spark.range(1000).selectExpr("id AS seq", "CASE WHEN id % 10 = 0 THEN id END AS appointment_id")
+    stored = spark.range(0, 1000, 20).selectExpr("id AS appointment_id", "id + 1 AS appt_slot", "'new' AS status0")
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {k: spark.conf.get(k) for k in large}
+    try:
+        for k, v in large.items():
+            spark.conf.set(k, v)
+        rows = sc.with_appointments(commands, stored).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {r.seq: r.appt_slot for r in rows} == {i: i + 1 if i % 20 == 0 else None for i in range(1000)}
+    tasks = [r.task for r in rows]
+    assert len(rows) == 1000 and max(map(tasks.count, set(tasks))) < 300
+
+
 def test_demand_windows_match_sql(spark, sf01):
     folder = split_feed(sf01, "booking_commands", 4)
     got = sc.booking_demand_windows_stream(spark, sf01, source=folder, out=fresh(spark, "windows"), max_files_per_trigger=1)
