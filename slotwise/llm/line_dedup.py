@@ -4,20 +4,21 @@ A line is the set of its words. Lines with equal sets are settled by one
 aggregation. For the rest, the words of each line are ordered by rarity in the
 corpus. Two sets with a Jaccard similarity of at least ``t`` share a word among
 the first ``n - ceil(t * n) + 1`` of each, so only those are joined. Set sizes,
-the places of the shared word and a bit per word rule out most pairs, and the
-full sets decide. The earliest line with a word is compared with all others first; what
+the places of the shared word and the parity of the words in each of 128 classes
+rule out nearly all pairs of unlike lines, and the full sets decide. The earliest
+line with a word is compared with all others first; what
 that does not settle is compared with the lines in between. So thousands of
 variants of one line cost about one comparison each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.llm.tables import read_table, saved
 
-BUCKETS = 1 << 16  # counters of word frequency; every word of every line is counted in one
+BUCKETS = 1 << 18  # counters of word frequency; every word of every line is counted in one
 SIMILARITY = 0.75
 SPACE = "[ \t\x0b\x0c\r\n]+"
 
@@ -49,7 +50,10 @@ def needed(n: Column, m: Column, t: float) -> Column:
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str, t: float) -> DataFrame:
-    """``id, at, key, n, bits, prefix``: a 128-bit key of a line's word set, its size, a bit per word, and its rarest words in order."""
+    """``id, at, key, n, odd, odd2, prefix``: a 128-bit key of a line's word set, its size, its parities, and its rarest words in order.
+
+    Words in ``prefix`` are 32-bit hashes. Two words that share one only add a pair to compare.
+    """
     ranks = rarity(docs.select(F.col(text_col).alias("text")))
     code = lambda h: F.shiftleft(F.get(ranks, F.pmod(h, F.lit(BUCKETS)).cast("int")), 56) + h.bitwiseAND(F.lit((1 << 56) - 1))
     words = F.sort_array(F.transform(word_hashes(F.col("line")), code)).alias("words")
@@ -59,31 +63,40 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, t: float) -> DataFra
         "at",
         F.struct(F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b")).alias("key"),
         n.alias("n"),
-        F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(one_bit(w))).alias("bits"),
+        parities(0).alias("odd"),
+        parities(1).alias("odd2"),
         F.slice("words", 1, (n - F.ceil(n * t - 1e-9) + 1).cast("int")).alias("prefix"),
-    )
+    ).withColumn("prefix", F.transform("prefix", lambda w: F.shiftright(F.shiftleft(w, 32), 32).cast("int")))
 
 
-def one_bit(word: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
+def parities(half: int) -> Column:
+    """For 64 of 128 classes of words, a bit that says whether ``words`` has an odd number of that class."""
+    mine = lambda w: F.shiftright(w, 6).bitwiseXOR(F.lit(half)).bitwiseAND(F.lit(1))
+    bit = lambda w: F.call_function("shiftleft", mine(w), w.bitwiseAND(F.lit(63)).cast("int"))
+    return F.aggregate("words", F.lit(0).cast("long"), lambda odd, w: odd.bitwiseXOR(bit(w)))
 
 
 def _may_match(a: str, b: str, t: float) -> Column:
-    """Length, positional and bit filters on two prefix rows ``(n, p, bits)`` that share a word.
+    """Length, positional and parity filters on two prefix rows ``(n, p, odd, odd2)`` that share a word.
 
-    A bit that only one line has stands for at least one word that the other lacks.
+    A class with different parities holds at least one word that only one of the lines has.
     """
     na, nb, pa, pb = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.p"), F.col(f"{b}.p")
-    lacks = lambda x, y: F.bit_count(F.col(f"{x}.bits").bitwiseAND(F.bitwise_not(F.col(f"{y}.bits"))))
+    differ = lambda c: F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}")))
     shared = needed(na, nb, t)
     return (
         (F.least(na, nb) >= F.greatest(na, nb) * t - 1e-9)
         & (1 + F.least(na - pa, nb - pb) >= shared)
-        & (na - lacks(a, b) >= shared)
-        & (nb - lacks(b, a) >= shared)
+        & (differ("odd") + differ("odd2") <= na + nb - 2 * shared)
     )
 
 
+def listed(sets: DataFrame, *more: str) -> DataFrame:
+    """A row for each of the rarest words of each set, with its place ``p`` from 1."""
+    rows = sets.select("o", "n", "odd", "odd2", *more, F.posexplode("prefix").alias("p", "word"))
+    return rows.withColumn("p", F.col("p") + 1)
+
+
 def confirm(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, t: float) -> DataFrame:
     """The later lines (``line``) of the pairs ``(earlier, line)`` whose full word sets reach the similarity."""
     pairs = saved(pairs.distinct(), "line-pairs")
@@ -122,19 +135,28 @@ def find_repeated_lines(
     # Blank lines are dropped after the write: a filter before it would split every line twice.
     rows = saved(signatures(known, id_col, text_col, similarity), "line-signatures").where(F.col("n") > 0)
     place = F.struct("id", "at")
-    same = [F.first(c).alias(c) for c in ("n", "bits", "prefix")]
+    same = [F.first(c).alias(c) for c in ("n", "odd", "odd2", "prefix")]
     sets = rows.groupBy("key").agg(F.min(place).alias("o"), *same, F.count("*").alias("lines"))
     sets = saved(sets, "line-classes")
 
-    listed = sets.select("o", "n", "bits", F.posexplode("prefix").alias("p", "word")).withColumn("p", F.col("p") + 1)
-    first = listed.groupBy("word").agg(F.min(F.struct("o", "n", "p", "bits")).alias("f"), F.count("*").alias("df")).where("df > 1")
-    shared = saved(listed.join(first, "word").where("o <> f.o").select("word", "o", "n", "p", "bits", "f"), "line-lists")
-    first_pairs = shared.alias("a").where(_may_match("a", "a.f", similarity)).select(F.col("f.o").alias("earlier"), F.col("o").alias("line"))
+    by_word = Window.partitionBy("word").orderBy("o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = F.first(F.struct("o", "n", "p", "odd", "odd2")).over(by_word)
+    first_pairs = listed(sets).withColumn("f", first).alias("a")
+    first_pairs = first_pairs.where((F.col("o") != F.col("f.o")) & _may_match("a", "a.f", similarity))
+    first_pairs = first_pairs.select(F.col("f.o").alias("earlier"), F.col("o").alias("line"))
     near = saved(confirm(first_pairs, docs, id_col, text_col, similarity), "near-lines")
     # What its earliest line did not settle may still match a line in between.
-    open_rows = shared.join(near, F.col("o") == F.col("line"), "left_anti")
-    between = open_rows.alias("a").join(shared.alias("b"), "word").where((F.col("b.o") < F.col("a.o")) & _may_match("a", "b", similarity))
-    between = between.select(F.col("b.o").alias("earlier"), F.col("a.o").alias("line"))
+    marked = sets.join(near, F.col("o") == F.col("line"), "left").withColumn("open", F.col("line").isNull())
+    words = listed(marked, "open")
+    a_first = F.col("a.o") < F.col("b.o")
+    # Both sides use the same columns, so the words are shuffled once. Each pair is met once, the shorter line as ``a``.
+    between = words.alias("a").join(words.alias("b"), "word").where(
+        (F.col("a.n") <= F.col("b.n"))
+        & _may_match("a", "b", similarity)
+        & ((F.col("a.n") < F.col("b.n")) | a_first)
+        & F.when(a_first, F.col("b.open")).otherwise(F.col("a.open"))
+    )
+    between = between.select(F.least("a.o", "b.o").alias("earlier"), F.greatest("a.o", "b.o").alias("line"))
     more = confirm(between, docs, id_col, text_col, similarity)
 
     # All lines of a set go with its first one; without it, all but the first.

@@ -2,6 +2,7 @@
 
 import random
 
+from slotwise.llm import line_dedup
 from slotwise.llm.line_dedup import drop_repeated_lines, find_repeated_lines
 
 
@@ -54,3 +55,19 @@ def test_short_lines_and_lines_with_one_changed_word(spark):
     }
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     assert {r.doc_id: r.removed for r in find_repeated_lines(docs).collect()} == {1: [], 2: [0, 3], 3: [1, 2]}
+
+
+def test_long_unlike_lines_are_not_compared(spark, monkeypatch):
+    draw = random.Random(4)
+    # Made up for the test: long lines over one small vocabulary, so that every word stands in several.
+    lines = [" ".join(f"w{draw.randrange(1500)}" for _ in range(120)) for _ in range(150)]
+    docs = spark.createDataFrame([*enumerate(lines), (150, lines[7] + " end")], "doc_id long, text string")
+    compared, confirm = [], line_dedup.confirm
+
+    def counted(pairs, *rest):
+        compared.append(pairs.distinct().count())
+        return confirm(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "confirm", counted)
+    assert [r.doc_id for r in find_repeated_lines(docs).where("size(removed) > 0").collect()] == [150]
+    assert sum(compared) <= 2
