@@ -8,17 +8,26 @@ the places of the shared word and the parity of the words in each of 128 classes
 rule out nearly all pairs of unlike lines, and the full sets decide. The earliest
 line with a word is compared with all others first; what
 that does not settle is compared with the lines in between. So thousands of
-variants of one line cost about one comparison each.
+variants of one line cost about one comparison each. Both comparisons read one
+table of rare words, stored in buckets by word. The words are shuffled only when
+the first comparison settles too many lines to send their places to every task.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.llm.tables import read_table, saved
+from slotwise.session import work_dir
 
 BUCKETS = 1 << 18  # counters of word frequency; every word of every line is counted in one
+FEW = 1_000_000  # places of lines that are sent to every task, some 100 MB at most
+LINES_PER_FILE = 250_000  # lines for each bucket of the stored words
 SIMILARITY = 0.75
 SPACE = "[ \t\x0b\x0c\r\n]+"
 
@@ -91,32 +100,44 @@ def _may_match(a: str, b: str, t: float) -> Column:
     )
 
 
-def listed(sets: DataFrame, *more: str) -> DataFrame:
+def listed(sets: DataFrame) -> DataFrame:
     """A row for each of the rarest words of each set, with its place ``p`` from 1."""
-    rows = sets.select("o", "n", "odd", "odd2", *more, F.posexplode("prefix").alias("p", "word"))
+    rows = sets.select("o.id", "o.at", "n", "odd", "odd2", F.posexplode("prefix").alias("p", "word"))
     return rows.withColumn("p", F.col("p") + 1)
 
 
+@contextmanager
+def stored_by_word(words: DataFrame, buckets: int) -> Iterator[DataFrame]:
+    """``words`` as a table in buckets by ``word``: windows and joins over a word read it without a shuffle.
+
+    The table's name is gone afterwards; its files stay in the shared folder, as those of ``saved`` do.
+    """
+    spark, name = words.sparkSession, f"line_words_{uuid.uuid4().hex}"
+    table = words.write.option("path", work_dir(spark, "line-words")).option("compression", "zstd")
+    table.bucketBy(buckets, "word").saveAsTable(name, format="parquet")
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def sent_if_few(rows: DataFrame) -> DataFrame:
+    """Saved ``rows`` to look up: sent to every task when at most ``FEW``, else left to a shuffled join."""
+    return F.broadcast(rows) if rows.count() <= FEW else rows
+
+
 def confirm(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, t: float) -> DataFrame:
     """The later lines (``line``) of the pairs ``(earlier, line)`` whose full word sets reach the similarity."""
     pairs = saved(pairs.distinct(), "line-pairs")
-    places = pairs.select(F.explode(F.array("earlier", "line")).alias("o")).distinct()
-    wanted = places.groupBy(F.col("o.id").alias("_i")).agg(F.collect_list("o.at").alias("_at"))
-    texts = docs.select(F.col(id_col).alias("id"), F.split(text_col, "\n").alias("lines")).join(wanted, F.col("id") == F.col("_i"))
-    sets = saved(
-        texts.select("id", F.explode(F.transform("_at", lambda at: F.struct(at.alias("at"), F.get("lines", at).alias("line")))).alias("s"))
-        .select(F.struct("id", "s.at").alias("o"), word_hashes(F.col("s.line")).alias("words"))
-        .dropDuplicates(["o"]),
-        "line-sets",
-    )
-    both = F.size(F.array_intersect("x.words", "y.words"))
-    return (
-        pairs.join(sets.alias("x"), F.col("line") == F.col("x.o"))
-        .join(sets.alias("y"), F.col("earlier") == F.col("y.o"))
-        .where(both >= needed(F.size("x.words"), F.size("y.words"), t))
-        .select("line")
-        .distinct()
-    )
+    places = saved(pairs.select(F.explode(F.array("earlier", "line")).alias("o")).distinct(), "line-places")
+    # Only lines in pairs are shuffled, as texts, which take less room than the hashes of their words.
+    texts = lines_of(docs, id_col, text_col).select(F.struct("id", "at").alias("o"), "line")
+    texts = saved(texts.join(sent_if_few(places), "o", "left_semi").dropDuplicates(["o"]), "line-texts")
+    x, y = (texts.select(F.col("o").alias(f"_{c}"), F.col("line").alias(c)) for c in "xy")
+    both = pairs.join(x, F.col("line") == F.col("_x")).join(y, F.col("earlier") == F.col("_y"))
+    both = both.select("line", word_hashes(F.col("x")).alias("x"), word_hashes(F.col("y")).alias("y"))
+    shared = F.size(F.array_intersect("x", "y"))
+    return both.where(shared >= needed(F.size("x"), F.size("y"), t)).select("line").distinct()
 
 
 def find_repeated_lines(
@@ -133,35 +154,36 @@ def find_repeated_lines(
     """
     known = docs.where(F.col(id_col).isNotNull())
     # Blank lines are dropped after the write: a filter before it would split every line twice.
-    rows = saved(signatures(known, id_col, text_col, similarity), "line-signatures").where(F.col("n") > 0)
+    rows = saved(signatures(known, id_col, text_col, similarity), "line-signatures", compression="zstd").where(F.col("n") > 0)
     place = F.struct("id", "at")
     same = [F.first(c).alias(c) for c in ("n", "odd", "odd2", "prefix")]
-    sets = rows.groupBy("key").agg(F.min(place).alias("o"), *same, F.count("*").alias("lines"))
-    sets = saved(sets, "line-classes")
-
-    by_word = Window.partitionBy("word").orderBy("o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    first = F.first(F.struct("o", "n", "p", "odd", "odd2")).over(by_word)
-    first_pairs = listed(sets).withColumn("f", first).alias("a")
-    first_pairs = first_pairs.where((F.col("o") != F.col("f.o")) & _may_match("a", "a.f", similarity))
-    first_pairs = first_pairs.select(F.col("f.o").alias("earlier"), F.col("o").alias("line"))
-    near = saved(confirm(first_pairs, docs, id_col, text_col, similarity), "near-lines")
-    # What its earliest line did not settle may still match a line in between.
-    marked = sets.join(near, F.col("o") == F.col("line"), "left").withColumn("open", F.col("line").isNull())
-    words = listed(marked, "open")
-    a_first = F.col("a.o") < F.col("b.o")
-    # Both sides use the same columns, so the words are shuffled once. Each pair is met once, the shorter line as ``a``.
-    between = words.alias("a").join(words.alias("b"), "word").where(
-        (F.col("a.n") <= F.col("b.n"))
-        & _may_match("a", "b", similarity)
-        & ((F.col("a.n") < F.col("b.n")) | a_first)
-        & F.when(a_first, F.col("b.open")).otherwise(F.col("a.open"))
-    )
-    between = between.select(F.least("a.o", "b.o").alias("earlier"), F.greatest("a.o", "b.o").alias("line"))
-    more = confirm(between, docs, id_col, text_col, similarity)
+    words = listed(rows.groupBy("key").agg(F.min(place).alias("o"), *same))
+    with stored_by_word(words, 12 + rows.count() // LINES_PER_FILE) as words:
+        by_word = Window.partitionBy("word").orderBy("id", "at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        first = F.first(F.struct("id", "at", "n", "p", "odd", "odd2")).over(by_word)
+        first_pairs = words.withColumn("f", first).withColumn("o", place).alias("a")
+        earliest = F.struct("f.id", "f.at")
+        first_pairs = first_pairs.where((F.col("o") != earliest) & _may_match("a", "a.f", similarity))
+        first_pairs = first_pairs.select(earliest.alias("earlier"), F.col("o").alias("line"))
+        near = saved(confirm(first_pairs, docs, id_col, text_col, similarity), "near-lines")
+        # What its earliest line did not settle may still match a line in between.
+        settled = sent_if_few(near).select(F.col("line.id").alias("_i"), F.col("line.at").alias("_at"))
+        marked = words.join(settled, (F.col("id") == F.col("_i")) & (F.col("at") == F.col("_at")), "left")
+        marked = marked.withColumn("open", F.col("_i").isNull()).drop("_i", "_at")
+        a, b = F.struct("a.id", "a.at"), F.struct("b.id", "b.at")
+        # Each pair is met once, the shorter line as ``a``.
+        between = marked.alias("a").join(marked.alias("b"), "word").where(
+            (F.col("a.n") <= F.col("b.n"))
+            & _may_match("a", "b", similarity)
+            & ((F.col("a.n") < F.col("b.n")) | (a < b))
+            & F.when(a < b, F.col("b.open")).otherwise(F.col("a.open"))
+        )
+        between = between.select(F.least(a, b).alias("earlier"), F.greatest(a, b).alias("line"))
+        more = confirm(between, docs, id_col, text_col, similarity)
 
     # All lines of a set go with its first one; without it, all but the first.
     fate = (
-        sets.select("key", "o", "lines")
+        rows.groupBy("key").agg(F.min(place).alias("o"), F.count("*").alias("lines"))
         .join(near.unionByName(more), F.col("o") == F.col("line"), "left")
         .select("key", "o", "lines", F.col("line").isNotNull().alias("all_go"))
         .where("all_go or lines > 1")

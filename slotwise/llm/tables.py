@@ -17,11 +17,11 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{path.rstrip('/')}/{name}.parquet")
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new shared folder and return it as read from there."""
+def saved(df: DataFrame, name: str, **options) -> DataFrame:
+    """Write ``df`` to a new shared folder, with these Parquet options, and return it as read from there."""
     spark = df.sparkSession
     folder = work_dir(spark, name)
-    df.write.parquet(folder)
+    df.write.parquet(folder, **options)
     return spark.read.schema(df.schema).parquet(folder)
 
 

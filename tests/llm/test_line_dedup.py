@@ -71,3 +71,18 @@ def test_long_unlike_lines_are_not_compared(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "confirm", counted)
     assert [r.doc_id for r in find_repeated_lines(docs).where("size(removed) > 0").collect()] == [150]
     assert sum(compared) <= 2
+
+
+def test_rare_words_are_stored_once_and_not_shuffled(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"made up line {i} for a test") for i in range(40)], "doc_id long, text string")
+    plans, confirm = [], line_dedup.confirm
+
+    def seen(pairs, *rest):
+        plans.append(pairs._jdf.queryExecution().executedPlan().toString())
+        return confirm(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "confirm", seen)
+    before = {t.name for t in spark.catalog.listTables()}
+    assert find_repeated_lines(docs).count() == 40
+    assert len(plans) == 2 and not any("Exchange hashpartitioning(word" in p for p in plans)
+    assert {t.name for t in spark.catalog.listTables()} == before
